@@ -47,8 +47,14 @@ def unicode_lower(text: Column) -> Column:
 
 
 def cleaned_text(line: Column) -> Column:
-    """The line with the deleted punctuation removed, lowercased."""
-    return unicode_lower(F.translate(line, DELETED_PUNCTUATION, ""))
+    """The line with the deleted punctuation removed, lowercased.
+
+    Deleting punctuation never adds or removes a capital sigma, so the
+    final-sigma branch is chosen on the raw line.
+    """
+    stripped = F.translate(line, DELETED_PUNCTUATION, "")
+    with_final_sigma = F.regexp_replace(stripped, FINAL_SIGMA, "ς")
+    return F.lower(F.when(line.contains("Σ"), with_final_sigma).otherwise(stripped))
 
 
 def words_of(line: Column) -> Column:

@@ -124,10 +124,12 @@ def bigram_counts(lines: DataFrame, column: str = "line") -> DataFrame:
     """Occurrences of every pair of neighbouring words within a line: ``bigram, count``.
 
     Pairs overlap and keep their order, cross sentence ends but never line
-    ends. The pair is grouped as two columns and joined with one space only
-    once per distinct pair; words hold no spaces, so the join is one-to-one.
+    ends. Each line's words are computed once in their own projection, and
+    the pair is grouped as two columns and joined with one space only once
+    per distinct pair; words hold no spaces, so the join is one-to-one.
     """
-    pairs = lines.select(F.explode(neighbour_pairs(words_of(F.col(column)))).alias("p"))
+    words = lines.select(words_of(F.col(column)).alias("words"))
+    pairs = words.select(F.explode(neighbour_pairs(F.col("words"))).alias("p"))
     counted = pairs.groupBy(F.col("p.first").alias("first"), F.col("p.second").alias("second")).agg(
         F.count(F.lit(1)).alias("count")
     )

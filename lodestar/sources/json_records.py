@@ -52,29 +52,39 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNum
 
 
 def checked_bodies(deliveries: DataFrame, body: str = "body") -> DataFrame:
-    """``deliveries`` plus ``valid`` (boolean) and ``records`` (the parsed elements).
+    """``deliveries`` plus ``records`` (the parsed elements) and ``valid`` (boolean).
 
     Spark's JSON functions read the first value of a text and ignore what
-    follows it, so the body is checked twice in wrapped form: ``[body]``
-    must hold exactly one value, which must be an array of non-null objects,
-    and ``[body,0]`` must hold exactly two values. Together these hold only
-    when nothing but white space follows the array. ``records`` is null for
-    invalid bodies.
+    follows it, so the body is checked in two wrapped forms: ``[body,0]``
+    must hold exactly two values, and ``[body]`` exactly one, which must be
+    an array of non-null objects. Together these hold only when nothing but
+    white space follows the array. ``records`` is null exactly for invalid
+    bodies.
+
+    The parse is bound to one generated column so that later filters on
+    ``valid`` cannot be pushed below it and parse the body a second time.
     """
     text = F.col(body)
-    wrapped = F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.ArrayType(RECORD_SCHEMA)), JSON_OPTIONS
-    )
-    elements = F.get(wrapped, 0)
     sealed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    valid = F.coalesce(
-        (F.size(wrapped) == 1)
+    wrapped = F.when(
+        sealed,
+        F.from_json(
+            F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.ArrayType(RECORD_SCHEMA)), JSON_OPTIONS
+        ),
+    )
+    bound = deliveries.select("*", F.explode_outer(F.array(wrapped)).alias("_wrapped"))
+    elements = F.get(F.col("_wrapped"), 0)
+    whole = F.coalesce(
+        (F.size(F.col("_wrapped")) == 1)
         & elements.isNotNull()
-        & (F.size(F.array_compact(elements)) == F.size(elements))
-        & sealed,
+        & (F.size(F.array_compact(elements)) == F.size(elements)),
         F.lit(False),
     )
-    return deliveries.withColumn("valid", valid).withColumn("records", F.when(F.col("valid"), elements))
+    return (
+        bound.withColumn("records", F.when(whole, elements))
+        .drop("_wrapped")
+        .withColumn("valid", F.col("records").isNotNull())
+    )
 
 
 def latest_deliveries(
@@ -98,9 +108,15 @@ def latest_deliveries(
 
 
 def flatten_records(checked: DataFrame, file_name: str = "file_name") -> DataFrame:
-    """One row per element of each valid body, with :data:`PARSED_COLUMNS`."""
-    rows = checked.where(F.col("valid")).select(
-        F.col(file_name).alias("file_name"), F.explode("records").alias("r")
+    """One row per element of each valid body, with :data:`PARSED_COLUMNS`.
+
+    Invalid bodies have null ``records`` and valid ones hold no null
+    element, so the outer explode followed by a null filter keeps exactly
+    the elements; the filter sits on the generated column and is never
+    pushed below the parse.
+    """
+    rows = checked.select(F.col(file_name).alias("file_name"), F.explode_outer("records").alias("r")).where(
+        F.col("r").isNotNull()
     )
     return rows.select(
         "file_name",
