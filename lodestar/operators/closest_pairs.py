@@ -18,11 +18,12 @@ rows while scoring only pairs that can still be among the k closest:
    ``r`` (the cell diameter) on the k-th smallest distance. The counts are
    plain aggregations with map-side combining, so dense clusters cost no
    more than sparse ones.
-4. **Join neighbouring cells.** With cells of side ``chord(r)``, every pair
-   within ``r`` lies in the same or an adjacent cell, so one side is
-   expanded to its 27 neighbour cells and equi-joined on the cell with
-   ``id1 < id2``; each pair is found exactly once. Because the finer level
-   holds fewer than ``k`` pairs, each cell holds few points.
+4. **Join neighbouring cells.** With cells of side ``2·chord(r)``, every
+   pair within ``r`` lies in the same or an adjacent cell, and a point can
+   only reach the neighbour on the side of the face it is near. One side is
+   expanded to those cells (eight per point) and equi-joined on the cell
+   with ``id1 < id2``; each pair is found exactly once. Because the finer
+   level holds fewer than ``k`` pairs, each cell holds few points.
 5. **Rank.** Distances are rounded to 6 decimals, ordered with ``id1``
    and ``id2`` as tie-breakers, and the top ``k`` taken with copies counted.
 """
@@ -31,7 +32,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,18 +60,6 @@ RESULT_SCHEMA = T.StructType(
 )
 
 
-def _neighbour_offsets():
-    """The 27 cell offsets of a cell and its neighbours, as an array column."""
-    return F.array(
-        *[
-            F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
-            for dx in (-1, 0, 1)
-            for dy in (-1, 0, 1)
-            for dz in (-1, 0, 1)
-        ]
-    )
-
-
 def closest_pairs(
     records: DataFrame,
     k: int = 15,
@@ -114,8 +103,9 @@ def closest_point_pairs(points: DataFrame, k: int = 15, radius_km: float = EARTH
     x, y, z = unit_vector(F.col("lat"), F.col("lon"))
     located = materialize(capped.select("*", x.alias("x"), y.alias("y"), z.alias("z")))
 
-    level = _finest_level_with_pairs(located, k)
-    side = _cell_side(level, radius_km)
+    level = FINEST_LEVEL if _colocated_pairs(located) >= k else _finest_level_with_pairs(located, k)
+    reach = _chord_of(_bound_km(level, radius_km) + ROUNDING_SLACK_KM, radius_km)
+    side = 2.0 * reach
     bound_km = _bound_km(level, radius_km) + ROUNDING_SLACK_KM
 
     def cells(df: DataFrame) -> DataFrame:
@@ -126,18 +116,31 @@ def closest_point_pairs(points: DataFrame, k: int = 15, radius_km: float = EARTH
             F.floor(F.col("z") / side).alias("cz"),
         )
 
+    def reachable(axis: str) -> Column:
+        # Offsets of the cells along one axis that hold points within reach:
+        # the own cell, and the lower or upper neighbour when the point lies
+        # within reach of that face. With cells twice the reach, that is one
+        # neighbour per axis (rarely two), so eight cells per point.
+        offset = F.col(axis) / side - F.col(f"c{axis}")
+        near = (reach / side) * (1.0 + 1e-9)
+        return F.array_compact(
+            F.array(F.lit(0), F.when(offset <= near, F.lit(-1)), F.when(offset >= 1.0 - near, F.lit(1)))
+        )
+
     left = (
         cells(located)
-        .select("*", F.explode(_neighbour_offsets()).alias("o"))
+        .select("*", F.explode(reachable("x")).alias("dx"))
+        .select("*", F.explode(reachable("y")).alias("dy"))
+        .select("*", F.explode(reachable("z")).alias("dz"))
         .select(
             F.col("id").alias("id1"),
             F.col("name").alias("name1"),
             F.col("lat").alias("lat1"),
             F.col("lon").alias("lon1"),
             F.col("copies").alias("copies1"),
-            (F.col("cx") + F.col("o.dx")).alias("cx"),
-            (F.col("cy") + F.col("o.dy")).alias("cy"),
-            (F.col("cz") + F.col("o.dz")).alias("cz"),
+            (F.col("cx") + F.col("dx")).alias("cx"),
+            (F.col("cy") + F.col("dy")).alias("cy"),
+            (F.col("cz") + F.col("dz")).alias("cz"),
         )
     )
     right = cells(located).select(
@@ -178,6 +181,27 @@ def closest_point_pairs(points: DataFrame, k: int = 15, radius_km: float = EARTH
     return top.select(rank.alias("rank"), "id1", "name1", "id2", "name2", "distance").orderBy("rank")
 
 
+def _pair_count(cells: DataFrame, keys: list[str]) -> tuple[DataFrame, Column]:
+    """Groups of ``keys`` with a column counting their pairs of rows of different ids.
+
+    For one group with ``m_i`` rows of id ``i`` that is ``((Σ m_i)² − Σ m_i²) / 2``.
+    """
+    per_id = cells.groupBy(*keys, "id").agg(F.sum("copies").cast("double").alias("m"))
+    per_cell = per_id.groupBy(*keys).agg(F.sum("m").alias("rows"), F.sum(F.col("m") * F.col("m")).alias("squares"))
+    return per_cell, ((F.col("rows") * F.col("rows") - F.col("squares")) / 2).alias("pairs")
+
+
+def _colocated_pairs(located: DataFrame) -> float:
+    """Pairs of rows of different ids at exactly the same location.
+
+    When these alone number ``k`` or more, the k-th smallest distance is 0
+    and the finest grid serves without counting any coarser level.
+    """
+    per_location, pairs = _pair_count(located, ["lat", "lon"])
+    total = per_location.agg(F.sum(pairs).alias("pairs")).first()["pairs"]
+    return float(total or 0.0)
+
+
 def _finest_level_with_pairs(located: DataFrame, k: int) -> int | None:
     """The finest grid level whose cells together hold ``k`` or more pairs.
 
@@ -188,23 +212,16 @@ def _finest_level_with_pairs(located: DataFrame, k: int) -> int | None:
     """
     level = F.explode(F.sequence(F.lit(-1), F.lit(FINEST_LEVEL))).alias("level")
     scale = F.when(F.col("level") < 0, F.lit(0.0)).otherwise(F.pow(F.lit(2.0), F.col("level")))
-    per_level = (
-        located.select("id", "copies", "x", "y", "z", level)
-        .select(
-            "level",
-            "id",
-            "copies",
-            F.floor(F.col("x") * scale).alias("cx"),
-            F.floor(F.col("y") * scale).alias("cy"),
-            F.floor(F.col("z") * scale).alias("cz"),
-        )
-        .groupBy("level", "cx", "cy", "cz", "id")
-        .agg(F.sum("copies").cast("double").alias("m"))
-        .groupBy("level", "cx", "cy", "cz")
-        .agg(F.sum("m").alias("rows"), F.sum(F.col("m") * F.col("m")).alias("squares"))
-        .groupBy("level")
-        .agg(F.sum((F.col("rows") * F.col("rows") - F.col("squares")) / 2).alias("pairs"))
+    cells = located.select("id", "copies", "x", "y", "z", level).select(
+        "level",
+        "id",
+        "copies",
+        F.floor(F.col("x") * scale).alias("cx"),
+        F.floor(F.col("y") * scale).alias("cy"),
+        F.floor(F.col("z") * scale).alias("cz"),
     )
+    per_cell, pairs = _pair_count(cells, ["level", "cx", "cy", "cz"])
+    per_level = per_cell.groupBy("level").agg(F.sum(pairs).alias("pairs"))
     found = per_level.where(F.col("pairs") >= k).agg(F.max("level").alias("level")).first()
     return None if found is None or found["level"] is None else int(found["level"])
 
@@ -217,8 +234,7 @@ def _bound_km(level: int | None, radius_km: float) -> float:
     return 2.0 * radius_km * math.asin(chord / 2.0)
 
 
-def _cell_side(level: int | None, radius_km: float) -> float:
-    """Grid side, in unit-sphere chord length, that covers the padded bound."""
-    bound = _bound_km(level, radius_km) + ROUNDING_SLACK_KM
-    chord = 2.0 * math.sin(min(math.pi, bound / radius_km) / 2.0)
+def _chord_of(distance_km: float, radius_km: float) -> float:
+    """Straight-line distance on the unit sphere for a great-circle distance, padded for rounding."""
+    chord = 2.0 * math.sin(min(math.pi, distance_km / radius_km) / 2.0)
     return chord * (1.0 + 1e-9) + 1e-15

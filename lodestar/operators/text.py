@@ -141,6 +141,28 @@ def frequent_bigrams(lines: DataFrame, more_than: int = 10, column: str = "line"
     return bigram_counts(lines, column).where(F.col("count") > more_than)
 
 
+def word_and_bigram_counts(lines: DataFrame, column: str = "line") -> DataFrame:
+    """Word counts and bigram counts from a single pass over the lines.
+
+    Columns ``word, next, count``: a row with null ``next`` counts the word,
+    a row with a ``next`` counts the bigram ``word next``. Each line is
+    tokenized once, each word is paired with the word after it (or null at
+    the line's end), and one grouping-sets aggregation counts words and
+    pairs with a single shuffle, combined map-side.
+    """
+    words = lines.select(words_of(F.col(column)).alias("w"))
+    following = F.concat(F.slice("w", 2, F.size("w")), F.array(F.lit(None).cast("string")))
+    positions = (
+        words.select(F.explode(F.arrays_zip(F.col("w").alias("word"), following.alias("next"))).alias("p"))
+        .select("p.word", "p.next")
+        .where(F.col("word").isNotNull())
+    )
+    counted = positions.groupingSets([["word"], ["word", "next"]], "word", "next").agg(
+        F.count(F.lit(1)).alias("count"), F.grouping_id().alias("level")
+    )
+    return counted.where((F.col("level") == 1) | F.col("next").isNotNull()).select("word", "next", "count")
+
+
 def corpus_summary(lines: DataFrame, column: str = "line") -> DataFrame:
     """One row of corpus totals.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import geo, records, text
@@ -53,16 +53,17 @@ def publish(
 ) -> DataFrame:
     """Write each output to a fresh folder, point its table there, report row counts.
 
-    Returns ``output, row_count``, counted from the written files.
+    Returns ``output, row_count``; rows are counted by an observation on the
+    write itself, so no second job reads the output back.
     """
     run_id = run_id or new_run_id()
     report = []
     for name, df in outputs.items():
         location = f"{output_root.rstrip('/')}/{name}/run={run_id}"
-        df.write.mode("errorifexists").parquet(location)
-        written = spark.read.parquet(location).count()
+        rows = Observation(f"{name}_rows")
+        df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(location)
         _point_table(spark, name, location, database)
-        report.append((name, written))
+        report.append((name, int(rows.get["n"])))
     return spark.createDataFrame(report, "output string, row_count bigint")
 
 
@@ -73,17 +74,21 @@ def text_statistics_job(
 
     Writes ``top_words``, ``longest_words``, ``average_word_length``,
     ``anagram_groups`` and ``frequent_bigrams`` with default parameters.
-    Word counts are computed once and materialized; the four word analyses
-    read them, and the bigrams come from a second pass over the lines.
+    The corpus is scanned and tokenized once: word and bigram counts come
+    from one aggregation and are materialized, and all five analyses read
+    those counts.
     """
-    lines = corpus_lines(spark, root)
-    counts = materialize(text.word_frequencies(text.tokenize(lines)))
+    both = materialize(text.word_and_bigram_counts(corpus_lines(spark, root)))
+    counts = both.where(F.col("next").isNull()).select("word", "count")
+    bigrams = both.where(F.col("next").isNotNull()).select(
+        F.concat_ws(" ", "word", "next").alias("bigram"), "count"
+    )
     outputs = {
         "top_words": text.top_words_from_counts(counts),
         "longest_words": text.longest_words_from_vocabulary(counts.select("word")),
         "average_word_length": text.average_word_length_from_counts(counts),
         "anagram_groups": text.anagram_groups_from_counts(counts),
-        "frequent_bigrams": text.frequent_bigrams(lines),
+        "frequent_bigrams": bigrams.where(F.col("count") > 10),
     }
     return publish(spark, outputs, output_root or default_output_root(spark, "text_statistics_job"), database=database)
 

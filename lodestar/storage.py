@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,14 +21,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     With a checkpoint folder configured (``spark.checkpoint.dir``), the rows
-    are written there, so a lost executor never forces the upstream
-    shuffles to run again. Without one, the rows are persisted to memory and
-    disk, and Spark recomputes lost blocks from the lineage.
+    are written there as a Parquet table in a new sub-folder and read back,
+    so a lost executor never forces the upstream shuffles to run again and
+    later scans split the table across tasks. Without one, the rows are
+    persisted to memory and disk, and Spark recomputes lost blocks from the
+    lineage.
     """
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
     if folder:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
+        location = f"{folder.rstrip('/')}/lodestar-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(location)
+        return spark.read.parquet(location)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -140,3 +140,12 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     one = text.word_frequencies(text.tokenize(lines_df.coalesce(1)))
     many = text.word_frequencies(text.tokenize(lines_df.repartition(13)))
     assert sorted(one.collect()) == sorted(many.collect())
+
+
+def test_single_pass_counts_equal_separate_counts(spark, data_root):
+    lines_df = spark.read.parquet(f"{data_root}/odd/corpus_lines.parquet").select("line")
+    both = text.word_and_bigram_counts(lines_df)
+    words = {r.word: r["count"] for r in both.where("next is null").collect()}
+    pairs = {f"{r.word} {r.next}": r["count"] for r in both.where("next is not null").collect()}
+    assert words == dict(text.word_frequencies(text.tokenize(lines_df)).collect())
+    assert pairs == dict(text.bigram_counts(lines_df).collect())
