@@ -1 +1 @@
-"""Structured Streaming forms of the batch sources."""
+"""Structured Streaming forms of the batch sources: JSON array files read as they land."""
