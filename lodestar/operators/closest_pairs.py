@@ -93,13 +93,7 @@ def closest_point_pairs(points: DataFrame, k: int = 15, radius_km: float = EARTH
     if k <= 0:
         return spark.createDataFrame([], RESULT_SCHEMA)
 
-    collapsed = points.groupBy("id", "name", "lat", "lon").agg(F.count(F.lit(1)).alias("copies"))
-    by_location = Window.partitionBy("lat", "lon").orderBy("id")
-    capped = (
-        collapsed.withColumn("id_rank", F.dense_rank().over(by_location))
-        .where(F.col("id_rank") <= k + 1)
-        .drop("id_rank")
-    )
+    capped = capped_points(points, k + 1)
     x, y, z = unit_vector(F.col("lat"), F.col("lon"))
     located = materialize(capped.select("*", x.alias("x"), y.alias("y"), z.alias("z")))
 
@@ -181,6 +175,22 @@ def closest_point_pairs(points: DataFrame, k: int = 15, radius_km: float = EARTH
     return top.select(rank.alias("rank"), "id1", "name1", "id2", "name2", "distance").orderBy("rank")
 
 
+def capped_points(points: DataFrame, keep: int) -> DataFrame:
+    """Identical rows collapsed with ``copies``; at each location only the ``keep`` smallest ids.
+
+    The filtered ``dense_rank`` lets Spark apply a partial group limit in
+    every task before the shuffle, so a location shared by a large share of
+    all rows sends at most ``keep`` ids per task to the reducer.
+    """
+    collapsed = points.groupBy("id", "name", "lat", "lon").agg(F.count(F.lit(1)).alias("copies"))
+    by_location = Window.partitionBy("lat", "lon").orderBy("id")
+    return (
+        collapsed.withColumn("id_rank", F.dense_rank().over(by_location))
+        .where(F.col("id_rank") <= keep)
+        .drop("id_rank")
+    )
+
+
 def _pair_count(cells: DataFrame, keys: list[str]) -> tuple[DataFrame, Column]:
     """Groups of ``keys`` with a column counting their pairs of rows of different ids.
 

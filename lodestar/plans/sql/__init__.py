@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def brute_force_sql() -> dict[str, str]:
     """Every statement in this folder, keyed by query name."""
     folder = resources.files(__name__)
     return {

@@ -127,3 +127,16 @@ def test_plan_has_no_cartesian_product_or_python(spark):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert "TakeOrderedAndProject" in plan
     assert "EvalPython" not in plan
+
+
+def test_large_hot_location_stays_fast_and_exact(spark):
+    # made-up points: a third at a (0, 0) placeholder, the rest spread out
+    hot = spark.range(20000).selectExpr("lpad(cast(id as string), 5, '0') as id", "'hot' as name",
+                                        "'0.00000' as reclat", "'0.00000' as reclong")
+    cold = spark.range(40000).selectExpr(
+        "concat('c', cast(id as string)) as id", "'cold' as name",
+        "cast(round(rand(1) * 170 - 85, 5) as string) as reclat",
+        "cast(round(rand(2) * 350 - 175, 5) as string) as reclong",
+    )
+    got = fast(hot.unionByName(cold))
+    assert [(r[1], r[3], r[5]) for r in got] == [("00000", f"{j:05d}", 0.0) for j in range(1, 16)]

@@ -12,7 +12,7 @@ from lodestar.functions.geo import haversine_km
 from lodestar.operators import geo, records
 from lodestar.sources.json_records import RECORD_SCHEMA, read_json_records
 
-# Hand-made catalogue records covering every kind of point the audits look at.
+# Made-up catalogue records covering every kind of point the audits look at.
 RECORDS = [
     {"id": "9", "name": "Alpha", "mass": "10", "fall": "Fell", "year": "1900-01-01T00:00:00.000",
      "reclat": "0.0", "reclong": "0.0", "geolocation": {"type": "Point", "coordinates": [0.0, 0.0]}},

@@ -9,6 +9,7 @@ import pytest
 
 from lodestar.operators import text
 
+# Made-up corpus lines.
 LINES = [
     "Listen, silent! Enlist.",
     "  The cat; the act?",
@@ -26,7 +27,7 @@ def lines(spark):
 
 
 def python_words(line: str) -> list[str]:
-    """Reference tokenizer: delete , . ? ! ;  lowercase, split on ASCII white space."""
+    """Plain-Python tokenizer: delete , . ? ! ;  lowercase, split on ASCII white space."""
     cleaned = line.translate({ord(c): None for c in ",.?!;"}).lower()
     return [w for w in re.split(r"[ \t\n\x0b\f\r]+", cleaned) if w]
 
