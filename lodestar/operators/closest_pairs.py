@@ -212,15 +212,13 @@ def _colocated_pairs(located: DataFrame) -> float:
     return float(total or 0.0)
 
 
-def _finest_level_with_pairs(located: DataFrame, k: int) -> int | None:
-    """The finest grid level whose cells together hold ``k`` or more pairs.
+def _pairs_per_level(located: DataFrame, levels: list[int]) -> dict[int, float]:
+    """Same-cell pairs of rows of different ids at each of ``levels``.
 
-    Level -1 is a single cell holding every point. Pairs are counted over
-    rows of different ids, with copies: for one cell with ``m_i`` rows of id
-    ``i``, ``((Σ m_i)² − Σ m_i²) / 2``. Returns None when even level -1 has
-    fewer than ``k`` pairs.
+    Level -1 is a single cell holding every point; level ``L >= 0`` has
+    cells of side ``2^-L``. One aggregation covers all requested levels.
     """
-    level = F.explode(F.sequence(F.lit(-1), F.lit(FINEST_LEVEL))).alias("level")
+    level = F.explode(F.array(*[F.lit(v) for v in levels])).alias("level")
     scale = F.when(F.col("level") < 0, F.lit(0.0)).otherwise(F.pow(F.lit(2.0), F.col("level")))
     cells = located.select("id", "copies", "x", "y", "z", level).select(
         "level",
@@ -231,9 +229,29 @@ def _finest_level_with_pairs(located: DataFrame, k: int) -> int | None:
         F.floor(F.col("z") * scale).alias("cz"),
     )
     per_cell, pairs = _pair_count(cells, ["level", "cx", "cy", "cz"])
-    per_level = per_cell.groupBy("level").agg(F.sum(pairs).alias("pairs"))
-    found = per_level.where(F.col("pairs") >= k).agg(F.max("level").alias("level")).first()
-    return None if found is None or found["level"] is None else int(found["level"])
+    rows = per_cell.groupBy("level").agg(F.sum(pairs).alias("pairs")).collect()
+    return {int(r["level"]): float(r["pairs"] or 0.0) for r in rows}
+
+
+def _finest_level_with_pairs(located: DataFrame, k: int) -> int | None:
+    """The finest grid level whose cells together hold ``k`` or more pairs.
+
+    Cells nest, so the pair count never grows from one level to the next
+    finer one. A first pass counts every fourth level, a second the three
+    levels between the finest qualifying one and the next coarse level.
+    Returns None when even the single all-points cell has fewer than ``k``.
+    """
+    coarse = [-1, *range(0, FINEST_LEVEL + 1, 4)]
+    counts = _pairs_per_level(located, coarse)
+    qualifying = [v for v in coarse if counts.get(v, 0.0) >= k]
+    if not qualifying:
+        return None
+    found = max(qualifying)
+    between = [v for v in range(max(found, 0) + 1, min(found + 4, FINEST_LEVEL + 1))]
+    if between:
+        finer = _pairs_per_level(located, between)
+        found = max([found, *[v for v in between if finer.get(v, 0.0) >= k]])
+    return found
 
 
 def _bound_km(level: int | None, radius_km: float) -> float:

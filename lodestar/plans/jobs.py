@@ -78,7 +78,9 @@ def text_statistics_job(
     from one aggregation and are materialized, and all five analyses read
     those counts.
     """
-    both = materialize(text.word_and_bigram_counts(corpus_lines(spark, root)))
+    counted = text.word_and_bigram_counts(corpus_lines(spark, root))
+    # Only frequent bigrams are reported, so rarer ones are not kept.
+    both = materialize(counted.where(F.col("next").isNull() | (F.col("count") > 10)))
     counts = both.where(F.col("next").isNull()).select("word", "count")
     bigrams = both.where(F.col("next").isNotNull()).select(
         F.concat_ws(" ", "word", "next").alias("bigram"), "count"

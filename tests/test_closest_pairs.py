@@ -140,3 +140,13 @@ def test_large_hot_location_stays_fast_and_exact(spark):
     )
     got = fast(hot.unionByName(cold))
     assert [(r[1], r[3], r[5]) for r in got] == [("00000", f"{j:05d}", 0.0) for j in range(1, 16)]
+
+
+def test_spread_points_use_a_middle_level(spark):
+    # made-up points with distinct coordinates, so no pair is at distance zero
+    rnd = random.Random(11)
+    rows = [(f"p{i}", "s", f"{rnd.uniform(-60, 60):.6f}", f"{rnd.uniform(-90, 90):.6f}") for i in range(1500)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = fast(df)
+    assert got == brute_force(df)
+    assert got[0][5] > 0
