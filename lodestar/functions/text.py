@@ -46,20 +46,20 @@ def unicode_lower(text: Column) -> Column:
     return F.lower(F.when(text.contains("Σ"), with_final_sigma).otherwise(text))
 
 
-def cleaned_text(line: Column) -> Column:
-    """The line with the deleted punctuation removed, lowercased.
+def cleaned_text(line: Column, strip: str = DELETED_PUNCTUATION) -> Column:
+    """The line with the characters of ``strip`` removed, lowercased.
 
     Deleting punctuation never adds or removes a capital sigma, so the
     final-sigma branch is chosen on the raw line.
     """
-    stripped = F.translate(line, DELETED_PUNCTUATION, "")
+    stripped = F.translate(line, strip, "")
     with_final_sigma = F.regexp_replace(stripped, FINAL_SIGMA, "ς")
     return F.lower(F.when(line.contains("Σ"), with_final_sigma).otherwise(stripped))
 
 
-def words_of(line: Column) -> Column:
+def words_of(line: Column, strip: str = DELETED_PUNCTUATION) -> Column:
     """``array<string>`` of the cleaned words of one line, in line order."""
-    return F.array_remove(F.split(cleaned_text(line), ASCII_WHITESPACE_RUN), "")
+    return F.array_remove(F.split(cleaned_text(line, strip), ASCII_WHITESPACE_RUN), "")
 
 
 def letter_signature(word: Column) -> Column:

@@ -74,13 +74,14 @@ def closest_pairs(
 
     Points are records with a non-null id and finite ``lat``/``lon`` read as
     doubles (text that is not a number fails the query with ``strict``, else
-    is skipped). A pair is two rows with ``id1 < id2`` in binary text order.
+    is skipped). A pair is two rows with ``id1 < id2`` in the ids' own type
+    (binary order for text, so ``"10"`` comes before ``"9"``).
     Columns: ``rank, id1, name1, id2, name2, distance`` with the distance in
     km rounded to 6 decimals, ordered by distance, then ``id1``, ``id2``.
     """
     points = records.select(
-        F.col(id).cast("string").alias("id"),
-        F.col(name).cast("string").alias("name"),
+        F.col(id).alias("id"),
+        F.col(name).alias("name"),
         text_to_double(F.col(lat), strict=strict, what=lat).alias("lat"),
         text_to_double(F.col(lon), strict=strict, what=lon).alias("lon"),
     ).where(F.col("id").isNotNull() & is_finite(F.col("lat")) & is_finite(F.col("lon")))

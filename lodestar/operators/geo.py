@@ -90,7 +90,12 @@ def points_frame(spark: SparkSession, rows: Iterable[tuple[str, float, float]])
     return spark.createDataFrame(list(rows), POINT_SCHEMA)
 
 
-def append_points(points: DataFrame, extra: DataFrame) -> DataFrame:
-    """``points`` followed by ``extra``, matched by column name, duplicates kept."""
+def append_points(points: DataFrame, extra: DataFrame | Iterable[tuple[str, float, float]]) -> DataFrame:
+    """``points`` followed by ``extra``, matched by column name, duplicates kept.
+
+    ``extra`` is a point DataFrame or ``(type, longitude, latitude)`` tuples.
+    """
+    if not isinstance(extra, DataFrame):
+        extra = points_frame(points.sparkSession, extra)
     columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in POINT_SCHEMA.fields]
     return points.select(*columns).unionByName(extra.select(*columns))

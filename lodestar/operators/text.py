@@ -13,16 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions.text import letter_signature, neighbour_pairs, words_of
+from lodestar.functions.text import DELETED_PUNCTUATION, letter_signature, neighbour_pairs, words_of
 
 
-def tokenize(lines: DataFrame, column: str = "line") -> DataFrame:
+def tokenize(lines: DataFrame, column: str = "line", strip: str = DELETED_PUNCTUATION) -> DataFrame:
     """One row per word occurrence: ``word``.
 
     Repeated lines count each time; see :mod:`lodestar.functions.text` for
-    the cleaning rules.
+    the cleaning rules. ``strip`` lists the characters deleted before
+    splitting.
     """
-    return lines.select(F.explode(words_of(F.col(column))).alias("word"))
+    return lines.select(F.explode(words_of(F.col(column), strip)).alias("word"))
 
 
 def word_frequencies(words: DataFrame, column: str = "word") -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,9 +26,18 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is one task and must fit in memory as one string, as with any
     whole-file format such as a multi-line JSON document.
     """
-    root = path.rstrip("/") + "/"
-    located = F.col("_metadata.file_path")
-    relative = located.substr(F.locate(root, located) + F.lit(len(root)), F.lit(1 << 30))
-    decoded = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(decoded.alias("file_name"), F.col("value").alias("body"))
+    return files.select(relative_file_name(path).alias("file_name"), F.col("value").alias("body"))
+
+
+def relative_file_name(folder: str) -> Column:
+    """The path of the row's input file relative to ``folder``, percent-decoding undone.
+
+    Spark reports each file as a URI; the folder is matched by its path
+    alone, so ``/data/x``, ``file:/data/x`` and ``file:///data/x`` all work.
+    """
+    key = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/", folder).rstrip("/") + "/"
+    located = F.col("_metadata.file_path")
+    start = F.locate(key, located)
+    relative = F.when(start > 0, located.substr(start + F.lit(len(key)), F.lit(1 << 30))).otherwise(located)
+    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))

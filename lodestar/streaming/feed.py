@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lodestar.sources.json_records import checked_bodies, flatten_records
+from lodestar.sources.text import relative_file_name
 
 
 def landed_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -24,11 +25,7 @@ def landed_files(spark: SparkSession, folder: str, max_files_per_trigger: int |
     reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    root = folder.rstrip("/") + "/"
-    located = F.col("_metadata.file_path")
-    relative = located.substr(F.locate(root, located) + F.lit(len(root)), F.lit(1 << 30))
-    decoded = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-    return reader.load(folder).select(decoded.alias("file_name"), F.col("value").alias("body"))
+    return reader.load(folder).select(relative_file_name(folder).alias("file_name"), F.col("value").alias("body"))
 
 
 def record_stream(files: DataFrame) -> DataFrame:

@@ -150,3 +150,9 @@ def test_spread_points_use_a_middle_level(spark):
     got = fast(df)
     assert got == brute_force(df)
     assert got[0][5] > 0
+
+
+def test_numeric_ids_keep_their_order(spark):
+    df = spark.createDataFrame([(9, "a", "0.0", "0.0"), (10, "b", "0.0", "1.0")],
+                               "id bigint, name string, reclat string, reclong string")
+    assert [(r.id1, r.id2) for r in closest_pairs(df).collect()] == [(9, 10)]

@@ -149,3 +149,16 @@ def test_extract_points_skips_null_first_element(spark):
         "geolocation struct<type:string,coordinates:array<double>>",
     )
     assert [tuple(r) for r in geo.extract_points(df).collect()] == [(None, 1.0, 2.0)]
+
+
+def test_lenient_mismatches_skip_text(spark):
+    df = spark.createDataFrame(
+        [("a", "12 N", "0", ("Point", [0.0, 50.0])), ("b", "10.5", "0", ("Point", [0.0, 10.0]))],
+        "id string, reclat string, reclong string, geolocation struct<type:string,coordinates:array<double>>",
+    ).withColumn("name", F.col("id"))
+    assert [r.id for r in records.coordinate_mismatches(df, strict=False).collect()] == ["b"]
+
+
+def test_append_points_takes_tuples(spark, impacts):
+    appended = geo.append_points(geo.extract_points(impacts), [("Point", 8.766, 50.809), ("Point", -0.127, 51.507)])
+    assert appended.count() == 5

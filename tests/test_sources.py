@@ -138,3 +138,11 @@ def test_read_text_lines_splits_on_every_terminator(spark, tmp_path):
     (tmp_path / "sub" / "b.txt").write_bytes("😀 emoji\n".encode("utf-8"))
     lines = sorted(r.line for r in read_text_lines(spark, str(tmp_path)).collect())
     assert lines == sorted(["one", "two", "three", "", "  four five ", "😀 emoji"])
+
+
+def test_file_names_are_relative_for_any_folder_spelling(spark, tmp_path):
+    (tmp_path / "in dir").mkdir()
+    (tmp_path / "in dir" / "a+b c.json").write_text('[{"id": "1"}]', encoding="utf-8")
+    for spelling in (str(tmp_path), f"file:{tmp_path}", f"file://{tmp_path}/"):
+        rows = json_records.read_record_files(spark, spelling).collect()
+        assert [r.file_name for r in rows] == ["in dir/a+b c.json"]

@@ -150,3 +150,8 @@ def test_single_pass_counts_equal_separate_counts(spark, data_root):
     pairs = {f"{r.word} {r.next}": r["count"] for r in both.where("next is not null").collect()}
     assert words == dict(text.word_frequencies(text.tokenize(lines_df)).collect())
     assert pairs == dict(text.bigram_counts(lines_df).collect())
+
+
+def test_tokenize_with_other_deleted_characters(spark):
+    df = spark.createDataFrame([("a-b c,d",)], "line string")
+    assert [r.word for r in text.tokenize(df, strip="-").collect()] == ["ab", "c,d"]
