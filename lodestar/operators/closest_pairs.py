@@ -18,11 +18,11 @@ rows while scoring only pairs that can still be among the k closest:
    ``r`` (the cell diameter) on the k-th smallest distance. The counts are
    plain aggregations with map-side combining, so dense clusters cost no
    more than sparse ones.
-4. **Join neighbouring cells.** With cells of side ``2·chord(r)``, every
+4. **Join neighbouring cells.** With cells of side ``4·chord(r)``, every
    pair within ``r`` lies in the same or an adjacent cell, and a point can
-   only reach the neighbour on the side of the face it is near. One side is
-   expanded to those cells (eight per point) and equi-joined on the cell
-   with ``id1 < id2``; each pair is found exactly once. Because the finer
+   only reach a neighbour across a face it is within ``chord(r)`` of. One
+   side is expanded to those cells (about 3.4 per point) and equi-joined on
+   the cell with ``id1 < id2``; each pair is found exactly once. Because the finer
    level holds fewer than ``k`` pairs, each cell holds few points.
 5. **Rank.** Distances are rounded to 6 decimals, ordered with ``id1``
    and ``id2`` as tie-breakers, and the top ``k`` taken with copies counted.
@@ -44,6 +44,10 @@ from lodestar.storage import materialize
 # which is close to the 1 mm resolution of distances rounded to 6 decimals.
 FINEST_LEVEL = 32
 
+# Join cells are this many times the bound wide: wider cells mean fewer
+# neighbour copies per point but more points per cell.
+CELL_SIDE_IN_REACHES = 4.0
+
 # Slack added to the bound, in km: pairs whose unrounded distance is up to half
 # a unit of the sixth decimal beyond the bound can still round to a tie.
 ROUNDING_SLACK_KM = 1e-6
@@ -100,7 +104,7 @@ def closest_point_pairs(points: DataFrame, k: int = 15, radius_km: float = EARTH
 
     level = FINEST_LEVEL if _colocated_pairs(located) >= k else _finest_level_with_pairs(located, k)
     reach = _chord_of(_bound_km(level, radius_km) + ROUNDING_SLACK_KM, radius_km)
-    side = 2.0 * reach
+    side = CELL_SIDE_IN_REACHES * reach
     bound_km = _bound_km(level, radius_km) + ROUNDING_SLACK_KM
 
     def cells(df: DataFrame) -> DataFrame:
@@ -114,8 +118,8 @@ def closest_point_pairs(points: DataFrame, k: int = 15, radius_km: float = EARTH
     def reachable(axis: str) -> Column:
         # Offsets of the cells along one axis that hold points within reach:
         # the own cell, and the lower or upper neighbour when the point lies
-        # within reach of that face. With cells twice the reach, that is one
-        # neighbour per axis (rarely two), so eight cells per point.
+        # within reach of that face. With cells four times the reach, a point
+        # needs a neighbour on half of the axes, about 3.4 cells in all.
         offset = F.col(axis) / side - F.col(f"c{axis}")
         near = (reach / side) * (1.0 + 1e-9)
         return F.array_compact(
