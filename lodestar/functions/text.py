@@ -30,9 +30,21 @@ ASCII_WHITESPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
 # (optionally followed by case-ignorable characters) and not followed by one.
 # Spark's lower() maps characters one at a time and always yields σ, so the
 # final form ς is put in place before lowercasing.
+#
+# Cased: the Lowercase, Uppercase and Titlecase letters.
 _CASED = "[\\p{IsLowercase}\\p{IsUppercase}\\p{IsTitlecase}]"
-_CASE_IGNORABLE = "[\\p{Mn}\\p{Me}\\p{Cf}\\p{Lm}\\p{Sk}'\\u2019:\\u00B7\\u00AD]"
-FINAL_SIGMA = f"(?<={_CASED}{_CASE_IGNORABLE}{{0,16}})Σ(?!{_CASE_IGNORABLE}*{_CASED})"
+# Case_Ignorable: general categories Mn, Me, Cf, Lm and Sk, and the word-break
+# classes MidLetter (: · · ՟ ״ ‧ ︓ ﹕ ：), MidNumLet (. ‘ ’ ․ ﹒ ＇ ．) and
+# Single_Quote (').
+_CASE_IGNORABLE = (
+    "[\\p{Mn}\\p{Me}\\p{Cf}\\p{Lm}\\p{Sk}"
+    "\\u003A\\u00B7\\u0387\\u055F\\u05F4\\u2027\\uFE13\\uFE55\\uFF1A"
+    "\\u002E\\u2018\\u2019\\u2024\\uFE52\\uFF07\\uFF0E"
+    "\\u0027]"
+)
+# Java look-behinds must be bounded; 64 case-ignorable characters between the
+# letter and the sigma is far beyond any real word.
+FINAL_SIGMA = f"(?<={_CASED}{_CASE_IGNORABLE}{{0,64}})Σ(?!{_CASE_IGNORABLE}*{_CASED})"
 
 
 def unicode_lower(text: Column) -> Column:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from lodestar.operators import text
 
 # Letters, Greek sigmas in every position, case-ignorable marks, every kind of white space.
-ALPHABET = "aAbBzZΣσςΑαΟοΩω'’:·́­ \t\x0b\n\r\x0c\xa0,.?!;İéÉ😀-0"
+ALPHABET = "aAbBzZΣσςΑαΟοΩω'’‘․״:·́­ʰ \t\x0b\n\r\x0c\xa0,.?!;İéÉ😀-0"
 
 
 def python_words(line: str) -> list[str]:
