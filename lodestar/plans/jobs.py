@@ -11,6 +11,8 @@ created as external tables over those folders.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -46,25 +48,47 @@ def _point_table(spark: SparkSession, name: str, location: str, database: str |
 
 def publish(
     spark: SparkSession,
-    outputs: dict[str, DataFrame],
+    outputs: dict[str, DataFrame | Callable[[], DataFrame]],
     output_root: str,
     run_id: str | None = None,
     database: str | None = None,
+    concurrent_writes: int = 4,
 ) -> DataFrame:
     """Write each output to a fresh folder, point its table there, report row counts.
 
+    An output may be given as a function that builds its DataFrame, for
+    operators that run Spark jobs while planning (closest pairs searching
+    for its distance bound, schema inference merging element schemas); it
+    is then built inside its writer thread, overlapping with other outputs.
+
     Returns ``output, row_count``; rows are counted by an observation on the
-    write itself, so no second job reads the output back.
+    write itself, so no second job reads the output back. Up to
+    ``concurrent_writes`` outputs are written at the same time: they are
+    independent jobs, so Spark's scheduler runs their stages side by side
+    and small outputs no longer wait for each other's fixed job overhead.
+    Tables are pointed at their new folders only after every write has
+    succeeded, one after another, so a failed run changes no table.
     """
     run_id = run_id or new_run_id()
-    report = []
-    for name, df in outputs.items():
-        location = f"{output_root.rstrip('/')}/{name}/run={run_id}"
+    locations = {name: f"{output_root.rstrip('/')}/{name}/run={run_id}" for name in outputs}
+
+    def write(name: str) -> int:
         rows = Observation(f"{name}_rows")
-        df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(location)
-        _point_table(spark, name, location, database)
-        report.append((name, int(rows.get["n"])))
-    return spark.createDataFrame(report, "output string, row_count bigint")
+        output = outputs[name]
+        df = output if isinstance(output, DataFrame) else output()
+        df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(
+            locations[name]
+        )
+        return int(rows.get["n"])
+
+    # Outputs built by a function plan with Spark jobs of their own and tend
+    # to take longest, so they are started first.
+    order = sorted(outputs, key=lambda name: isinstance(outputs[name], DataFrame))
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
+        counts = dict(zip(order, pool.map(write, order)))
+    for name in outputs:
+        _point_table(spark, name, locations[name], database)
+    return spark.createDataFrame([(name, counts[name]) for name in outputs], "output string, row_count bigint")
 
 
 def text_statistics_job(
@@ -108,20 +132,24 @@ def impact_records_job(
     extra points.
     """
     deliveries = impact_feed_files(spark, root)
+    # The materialized check keeps the parsed records but not the raw bodies,
+    # so the largest column is never written out a second time; schema
+    # inference reads the bodies it needs from the source by delivery id.
     checked = materialize(
-        json_records.checked_bodies(deliveries).select("feed_id", "file_name", "received_at", "body", "valid", "records")
+        json_records.checked_bodies(deliveries).select("feed_id", "file_name", "received_at", "valid", "records")
     )
     latest_valid = json_records.latest_deliveries(checked).where(F.col("valid"))
     parsed = materialize(json_records.flatten_records(latest_valid))
+    latest_bodies = deliveries.join(latest_valid.select("feed_id"), "feed_id", "left_semi")
     points = geo.extract_points(parsed, geo_type="geo_type", coordinates="coordinates", point=None)
     outputs = {
-        "infer_feed_schema": json_records.infer_body_schema(latest_valid),
+        "infer_feed_schema": lambda: json_records.infer_body_schema(latest_bodies),
         "malformed_feed_files": checked.where(~F.col("valid")).select("feed_id", "file_name", "received_at"),
         "average_mass_lenient": records.average_mass(parsed, strict=False),
         "fall_counts": records.category_counts(parsed, "fall"),
         "missing_coordinates": records.missing_coordinates(parsed, coordinates="coordinates"),
         "coordinate_mismatches": records.coordinate_mismatches(parsed, coordinates="coordinates"),
-        "closest_pairs": closest_pairs(parsed),
+        "closest_pairs": lambda: closest_pairs(parsed),
         "append_points": geo.append_points(points, extra_points(spark, root)),
     }
     return publish(spark, outputs, output_root or default_output_root(spark, "impact_records_job"), database=database)
