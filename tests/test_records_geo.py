@@ -68,6 +68,18 @@ def test_category_counts_compare_raw_values(spark):
     assert dict(records.category_counts(df).collect()) == {"Found": 2, "found": 1, "Found ": 1}
 
 
+def test_mass_by_class(spark):
+    # Made-up class codes and mass text, including text that is not a number.
+    df = spark.createDataFrame(
+        [("L6", "10"), ("L6", " 30 "), ("L6", "n/a"), ("H5", "1e2"), (None, None), ("H5", None), ("L6", "0")],
+        "recclass string, mass string",
+    )
+    rows = [tuple(r) for r in records.mass_by_class(df).collect()]
+    assert rows == [("L6", 4, 3, 40 / 3, 30.0), ("H5", 2, 1, 100.0, 100.0), (None, 1, 0, None, None)]
+    with pytest.raises(Exception, match="not a number"):
+        records.mass_by_class(df, strict=True).collect()
+
+
 def test_missing_coordinates(impacts):
     assert [r.id for r in records.missing_coordinates(impacts).collect()] == ["13", "12", "14"]
 
