@@ -82,6 +82,24 @@ def average_word_length_from_counts(counts: DataFrame) -> DataFrame:
     return counts.agg(F.when(n > 0, total / n).cast("double").alias("avg_length"))
 
 
+def word_lengths(words: DataFrame, column: str = "word") -> DataFrame:
+    """Distribution of word lengths: ``length, n_occurrences, n_distinct``, shortest first.
+
+    Length counts Unicode code points. Words are counted first (combined
+    map-side, so a very frequent word is one row per task), then the counts
+    are grouped by length, which leaves one small row per length.
+    """
+    return word_lengths_from_counts(word_frequencies(words, column))
+
+
+def word_lengths_from_counts(counts: DataFrame) -> DataFrame:
+    """:func:`word_lengths` over a ``word, count`` table."""
+    by_length = counts.groupBy(F.length("word").cast("bigint").alias("length")).agg(
+        F.sum("count").cast("bigint").alias("n_occurrences"), F.count(F.lit(1)).alias("n_distinct")
+    )
+    return by_length.orderBy("length")
+
+
 def anagram_groups(
     words: DataFrame, min_occurrences: int = 2, min_distinct: int = 1, column: str = "word"
 ) -> DataFrame:

@@ -65,6 +65,14 @@ def test_average_word_length_without_words_is_null(spark):
     assert text.average_word_length(text.tokenize(empty)).collect()[0]["avg_length"] is None
 
 
+def test_word_lengths(lines):
+    words = text.tokenize(lines)
+    expected = Counter(len(w) for line in LINES for w in python_words(line))
+    distinct = Counter(len(w) for w in {w for line in LINES for w in python_words(line)})
+    rows = [tuple(r) for r in text.word_lengths(words).collect()]
+    assert rows == [(n, expected[n], distinct[n]) for n in sorted(expected)]
+
+
 def test_anagram_groups_count_occurrences(lines):
     rows = {r.signature: r for r in text.anagram_groups(text.tokenize(lines)).collect()}
     assert set(rows) == {"act", "eht", "eilnst"}
