@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from lodestar.plans import corpus, feed, jobs
 
 
@@ -37,3 +40,15 @@ def test_impact_records_job(spark, data_root, tmp_path):
     parsed_records = feed.parse_impact_feed(spark, root).count()
     assert spark.table("fall_counts").groupBy().sum("count").first()[0] == parsed_records
     assert report["malformed_feed_files"] == feed.malformed_feed_files(spark, root).count()
+
+
+def test_failed_output_changes_no_table(spark, tmp_path):
+    out = str(tmp_path / "failing")
+    good = spark.range(5).withColumnRenamed("id", "n")
+    bad = spark.range(5).select(F.raise_error(F.lit("output cannot be computed")).alias("n"))
+    with pytest.raises(Exception, match="output cannot be computed"):
+        jobs.publish(spark, {"publish_good": good, "publish_bad": lambda: bad}, out)
+    assert not spark.catalog.tableExists("publish_good")
+    report = dict(jobs.publish(spark, {"publish_good": good, "publish_other": lambda: good}, out).collect())
+    assert report == {"publish_good": 5, "publish_other": 5}
+    assert sorted(r.n for r in spark.table("publish_good").collect()) == [0, 1, 2, 3, 4]
