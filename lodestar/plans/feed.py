@@ -9,7 +9,7 @@ from lodestar.plans.tables import impact_feed_files
 
 
 def parse_impact_feed(spark: SparkSession, root: str) -> DataFrame:
-    """One row per record of the latest valid delivery of each file name."""
+    """One row per record of the latest delivery of each file name, when that delivery is valid."""
     return json_records.parse_feed(impact_feed_files(spark, root))
 
 

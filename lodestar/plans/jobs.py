@@ -124,7 +124,7 @@ def impact_records_job(
 ) -> DataFrame:
     """Read the delivered JSON export files and write the record analyses as tables.
 
-    Every body is checked once; the latest valid delivery of each file name
+    Every body is checked once; the latest delivery of each file name, if valid,
     gives the records. Writes the inferred schema, the quarantine of invalid
     deliveries, the mean mass (text that is not a number is skipped, so one
     bad value cannot stop the job), fall counts, missing coordinates,

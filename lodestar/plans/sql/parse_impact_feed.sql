@@ -1,4 +1,4 @@
--- One row per record of the latest valid delivery of each file name.
+-- One row per record of the latest delivery of each file name, when that delivery is valid.
 WITH latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY received_at DESC, feed_id DESC) AS delivery

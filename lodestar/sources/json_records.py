@@ -127,7 +127,7 @@ def flatten_records(checked: DataFrame, file_name: str = "file_name") -> DataFra
 
 
 def parse_feed(deliveries: DataFrame) -> DataFrame:
-    """Records of the latest valid delivery of each file name."""
+    """Records of the latest delivery of each file name, when that delivery is valid."""
     return flatten_records(checked_bodies(latest_deliveries(deliveries)))
 
 
@@ -226,7 +226,7 @@ def infer_body_schema(valid_bodies: DataFrame, body: str = "body") -> DataFrame:
 
 
 def infer_feed_schema(deliveries: DataFrame) -> DataFrame:
-    """:func:`infer_body_schema` over the latest valid delivery of each file name."""
+    """:func:`infer_body_schema` over the latest delivery of each file name, when that delivery is valid."""
     checked = checked_bodies(latest_deliveries(deliveries))
     return infer_body_schema(checked.where(F.col("valid")))
 
