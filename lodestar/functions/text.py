@@ -28,8 +28,10 @@ ASCII_WHITESPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
 
 # Unicode's Final_Sigma condition: a capital sigma preceded by a cased letter
 # (optionally followed by case-ignorable characters) and not followed by one.
-# Spark's lower() maps characters one at a time and always yields σ, so the
-# final form ς is put in place before lowercasing.
+# Spark's lower() (with its default ICU case mappings) applies a final-sigma
+# rule of its own that treats characters both cased and case-ignorable, such
+# as U+02B0 MODIFIER LETTER SMALL H, as ignorable. So every capital sigma is
+# mapped before lowercasing: ς where this condition holds, σ everywhere else.
 #
 # Cased: the Lowercase, Uppercase and Titlecase letters.
 _CASED = "[\\p{IsLowercase}\\p{IsUppercase}\\p{IsTitlecase}]"
@@ -51,11 +53,16 @@ def unicode_lower(text: Column) -> Column:
     """Lowercase ``text`` with Unicode's default (full) case mapping.
 
     Spark's ``lower`` already applies the full mappings such as ``İ`` to
-    ``i̇``; the only context-dependent rule it lacks is the word-final sigma,
-    which is applied here, and only on values that contain a capital sigma.
+    ``i̇``; the only context-dependent rule, the word-final sigma, is applied
+    here by mapping each capital sigma itself, and only on values that
+    contain one.
     """
-    with_final_sigma = F.regexp_replace(text, FINAL_SIGMA, "ς")
-    return F.lower(F.when(text.contains("Σ"), with_final_sigma).otherwise(text))
+    return F.lower(F.when(text.contains("Σ"), _sigmas_mapped(text)).otherwise(text))
+
+
+def _sigmas_mapped(text: Column) -> Column:
+    """``text`` with each capital sigma replaced by ς when final and σ otherwise."""
+    return F.translate(F.regexp_replace(text, FINAL_SIGMA, "ς"), "Σ", "σ")
 
 
 def cleaned_text(line: Column, strip: str = DELETED_PUNCTUATION) -> Column:
@@ -65,8 +72,7 @@ def cleaned_text(line: Column, strip: str = DELETED_PUNCTUATION) -> Column:
     final-sigma branch is chosen on the raw line.
     """
     stripped = F.translate(line, strip, "")
-    with_final_sigma = F.regexp_replace(stripped, FINAL_SIGMA, "ς")
-    return F.lower(F.when(line.contains("Σ"), with_final_sigma).otherwise(stripped))
+    return F.lower(F.when(line.contains("Σ"), _sigmas_mapped(stripped)).otherwise(stripped))
 
 
 def words_of(line: Column, strip: str = DELETED_PUNCTUATION) -> Column:
