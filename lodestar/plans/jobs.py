@@ -37,13 +37,26 @@ def default_output_root(spark: SparkSession, job: str) -> str:
 
 
 def _point_table(spark: SparkSession, name: str, location: str, database: str | None) -> None:
+    """Point the external table ``name`` at ``location``, creating it if needed.
+
+    An existing table whose columns match is moved with one catalog update
+    (``ALTER TABLE ... SET LOCATION``), so readers never find it missing; a
+    table whose columns changed is dropped and created again. A managed
+    table of that name is never touched.
+    """
     qualified = f"`{database}`.`{name}`" if database else f"`{name}`"
+    identifier = f"{database}.{name}" if database else name
     if spark.catalog.tableExists(name, database):
-        existing = spark.catalog.getTable(f"{database}.{name}" if database else name)
+        existing = spark.catalog.getTable(identifier)
         if (existing.tableType or "").upper() != "EXTERNAL":
             raise RuntimeError(f"table {qualified} exists and is not an external table; not replacing it")
+        if spark.table(identifier).schema == spark.read.parquet(location).schema:
+            escaped = location.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{escaped}'")
+            spark.catalog.refreshTable(identifier)
+            return
         spark.sql(f"DROP TABLE {qualified}")
-    spark.catalog.createTable(f"{database}.{name}" if database else name, path=location, source="parquet")
+    spark.catalog.createTable(identifier, path=location, source="parquet")
 
 
 def publish(

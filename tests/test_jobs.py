@@ -52,3 +52,14 @@ def test_failed_output_changes_no_table(spark, tmp_path):
     report = dict(jobs.publish(spark, {"publish_good": good, "publish_other": lambda: good}, out).collect())
     assert report == {"publish_good": 5, "publish_other": 5}
     assert sorted(r.n for r in spark.table("publish_good").collect()) == [0, 1, 2, 3, 4]
+
+
+def test_rerun_moves_the_table_to_the_new_run(spark, tmp_path):
+    out = str(tmp_path / "swap")
+    jobs.publish(spark, {"publish_swap": spark.range(3)}, out, run_id="first")
+    jobs.publish(spark, {"publish_swap": spark.range(5)}, out, run_id="second")
+    assert spark.table("publish_swap").count() == 5
+    location = spark.sql("DESCRIBE TABLE EXTENDED publish_swap").where("col_name = 'Location'").first().data_type
+    assert location.rstrip("/").endswith("publish_swap/run=second")
+    jobs.publish(spark, {"publish_swap": spark.range(2).selectExpr("cast(id as string) as label")}, out, run_id="third")
+    assert [tuple(r) for r in spark.table("publish_swap").orderBy("label").collect()] == [("0",), ("1",)]
