@@ -79,3 +79,20 @@ def test_cased_and_case_ignorable_modifier_letter(spark):
     # right before it is not.
     df = spark.createDataFrame([("ʰΣ",), ("aΣʰ",)], "line string")
     assert [r.word for r in text.tokenize(df).collect()] == ["ʰς", "aσʰ"]
+
+
+def test_words_do_not_depend_on_the_case_mapping_library(spark):
+    # Every capital sigma is mapped before lowercasing, so Spark's ICU and JVM
+    # case mappings give the same words.
+    lines = ["ʰΣ", "aΣʰ", "ΟΔΟΣ ΣΟΦΙΑ", "a'Σ b", "İstanbul ΣΣ", "Σ"]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string").orderBy("i")
+    key = "spark.sql.icu.caseMappings.enabled"
+    previous = spark.conf.get(key)
+    try:
+        results = []
+        for enabled in ("true", "false"):
+            spark.conf.set(key, enabled)
+            results.append([r.word for r in text.tokenize(df).collect()])
+    finally:
+        spark.conf.set(key, previous)
+    assert results[0] == results[1] == [w for line in lines for w in expected_words(line)]
