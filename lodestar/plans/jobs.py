@@ -105,7 +105,11 @@ def publish(
 
 
 def text_statistics_job(
-    spark: SparkSession, root: str, output_root: str | None = None, database: str | None = None
+    spark: SparkSession,
+    root: str,
+    output_root: str | None = None,
+    database: str | None = None,
+    concurrent_writes: int = 4,
 ) -> DataFrame:
     """Read the whole corpus and write its five analyses as tables.
 
@@ -129,11 +133,16 @@ def text_statistics_job(
         "anagram_groups": text.anagram_groups_from_counts(counts),
         "frequent_bigrams": bigrams.where(F.col("count") > 10),
     }
-    return publish(spark, outputs, output_root or default_output_root(spark, "text_statistics_job"), database=database)
+    root_folder = output_root or default_output_root(spark, "text_statistics_job")
+    return publish(spark, outputs, root_folder, database=database, concurrent_writes=concurrent_writes)
 
 
 def impact_records_job(
-    spark: SparkSession, root: str, output_root: str | None = None, database: str | None = None
+    spark: SparkSession,
+    root: str,
+    output_root: str | None = None,
+    database: str | None = None,
+    concurrent_writes: int = 4,
 ) -> DataFrame:
     """Read the delivered JSON export files and write the record analyses as tables.
 
@@ -165,4 +174,5 @@ def impact_records_job(
         "closest_pairs": lambda: closest_pairs(parsed),
         "append_points": geo.append_points(points, extra_points(spark, root)),
     }
-    return publish(spark, outputs, output_root or default_output_root(spark, "impact_records_job"), database=database)
+    root_folder = output_root or default_output_root(spark, "impact_records_job")
+    return publish(spark, outputs, root_folder, database=database, concurrent_writes=concurrent_writes)

@@ -17,7 +17,7 @@ def test_text_statistics_job(spark, data_root, tmp_path):
     assert first["anagram_groups"] == corpus.anagram_groups(spark, root).count()
     assert first["frequent_bigrams"] == corpus.frequent_bigrams(spark, root).count()
     assert sorted(spark.table("top_words").collect()) == sorted(corpus.top_words(spark, root).collect())
-    again = dict(jobs.text_statistics_job(spark, root, output_root=out).collect())
+    again = dict(jobs.text_statistics_job(spark, root, output_root=out, concurrent_writes=1).collect())
     assert again == first
     assert spark.table("anagram_groups").count() == first["anagram_groups"]
 
