@@ -5,7 +5,10 @@ Outputs are written whole into a new folder per run,
 is then pointed at it. A rerun therefore replaces what readers of the table
 see and never appends to it, and no earlier files are deleted: the previous
 run's folder stays as it was until its owner removes it. Tables are always
-created as external tables over those folders.
+created as external tables over those folders, and an existing one is moved
+to the new folder with a single catalog update. The outputs of one run are
+written by several concurrent Spark jobs, and tables are moved only once
+every output has been written.
 """
 
 from __future__ import annotations
