@@ -1,36 +1,53 @@
-"""Materializing intermediate results that several outputs reuse."""
+"""Storing intermediate results on shared storage, so that later steps reuse them."""
 
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    return configured or None
+def scratch_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables.
 
+    This is the session's checkpoint folder (``spark.checkpoint.dir``) or,
+    where none is set, a folder beside the session's tables under
+    ``spark.sql.warehouse.dir``. Both are visible to the driver and to every
+    executor.
+    """
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate"
+    return folder.rstrip("/")
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
-
-    With a checkpoint folder configured (``spark.checkpoint.dir``), the rows
-    are written there as a Parquet table in a new sub-folder and read back,
-    so a lost executor never forces the upstream shuffles to run again and
-    later scans split the table across tasks. Without one, the rows are
-    persisted to memory and disk, and Spark recomputes lost blocks from the
-    lineage.
+
+class Stored(NamedTuple):
+    """An intermediate table and the folder it was written to."""
+
+    rows: DataFrame
+    location: str
+
+    def drop(self) -> None:
+        """Delete the files; only for tables that nothing will read again."""
+        context = self.rows.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self.location)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def store(df: DataFrame) -> Stored:
+    """Write ``df`` as a Parquet table in a new scratch folder and read it back.
+
+    A lost executor then never forces the upstream shuffles to run again,
+    and later scans split the table across tasks. Every call writes anew, so
+    a later run never sees the rows of an earlier one.
     """
     spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if folder:
-        location = f"{folder.rstrip('/')}/lodestar-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(location)
-        return spark.read.parquet(location)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    location = f"{scratch_root(spark)}/lodestar-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(location)
+    return Stored(spark.read.schema(df.schema).parquet(location), location)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage; see :func:`store`."""
+    return store(df).rows
