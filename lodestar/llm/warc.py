@@ -8,13 +8,13 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
-from urllib.parse import unquote
 
 import pandas as pd
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.storage import file_system
+
 #: Payloads of at least this many bytes are stored once; repeats refer to the first.
 LEAST_SHARED_BYTES = 1000
 _CHUNK = 1 << 20
@@ -121,14 +121,6 @@ def _inflated(source: BinaryIO) -> Iterator[bytes]:
             data = inflate.unconsumed_tail or source.read(_CHUNK)
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system and plain path of a Hadoop path or URI; plain paths are local or mounted."""
-    scheme, _, rest = path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), unquote("/" + rest.lstrip("/"))
-    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
-
-
 def normalise_archive(path: str, folder: str) -> list[tuple[str, int, int, str]]:
     """Rewrite one gzip archive with a gzip member of its own for every record.
 
@@ -137,8 +129,8 @@ def normalise_archive(path: str, folder: str) -> list[tuple[str, int, int, str]]
     record, get names of their own in each attempt, so a repeated or
     speculative task never meets half-written files. Returns the index.
     """
-    store, source = _open(path)
-    target, place = _open(folder)
+    store, source = file_system(path)
+    target, place = file_system(folder)
     name = f"{posixpath.basename(source).split('.')[0]}-{uuid.uuid4().hex}"
     target.create_dir(place, recursive=True)
     index, offset = [], 0
@@ -185,7 +177,7 @@ def read_records(index: DataFrame) -> DataFrame:
     def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, entries in batch.groupby("path"):
-                store, source = _open(path)
+                store, source = file_system(path)
                 rows, held = [], 0
                 with store.open_input_file(source) as archive:
                     for entry in entries.sort_values("offset").itertuples():
