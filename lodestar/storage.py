@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 from typing import NamedTuple
+from urllib.parse import unquote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -51,3 +53,14 @@ def store(df: DataFrame) -> Stored:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage; see :func:`store`."""
     return store(df).rows
+
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and plain path of a Hadoop path or URI, for single files written inside tasks.
+
+    Paths without a scheme are local or mounted.
+    """
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), unquote("/" + rest.lstrip("/"))
+    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
