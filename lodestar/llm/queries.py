@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import quality, simhash, topk, toxicity, warc
+from lodestar.llm import decontamination, lines, pieces, quality, sharding, simhash, suffixes, topk, toxicity, warc
 from lodestar.llm.labelled import held_out
 from lodestar.plans.tables import table
 from lodestar.storage import materialize, scratch_root
 
 
+def tokenizer_file() -> str:
+    """The piece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     return simhash.near_duplicates(table(spark, root, "documents"))
@@ -51,3 +57,35 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's piece ids, and the text that decoding them gives."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return pieces.encode_documents(docs, tokenizer_file()).drop("text")
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the lines left that no earlier document has, exactly or nearly."""
+    return lines.dedup_lines(table(spark, root, "documents"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the shard it is filed in."""
+    return sharding.assign_shards(table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and the passage."""
+    return decontamination.find_items(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What each document loses when passages of earlier documents are removed, and a digest of the rest."""
+    return suffixes.remove_repeats(table(spark, root, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans.starts").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

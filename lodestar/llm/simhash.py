@@ -113,7 +113,9 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
     one = [0, *_flips(range(64), 1)]
     two = [*one, *_flips(_LOW, 2), *_flips(_HIGH, 2)]
     flips = F.when(_odd(F.col("print")), _literal(two)).otherwise(_literal(one))
-    variants = prints.select("print", F.explode(flips).alias("flip"))
+    # A fingerprint becomes hundreds of rows, so even few of them are spread over many tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = prints.repartition(tasks, "print").select("print", F.explode(flips).alias("flip"))
     groups = (
         variants.select(
             F.col("print").bitwiseXOR(F.col("flip")).alias("variant"),
