@@ -54,9 +54,10 @@ def _bands(lines: DataFrame) -> DataFrame:
 
 def _shingles(line: str) -> Column:
     """The set of a line's shingle hashes."""
-    units = F.encode(line, "UTF-16BE")
-    last = F.greatest((F.octet_length(units) / 2).cast("int") - SHINGLE + 1, F.lit(1))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda i: _shingle(units, i)))
+    # The outer transform names the encoded line, which is then encoded once and not for every shingle.
+    last = lambda units: F.greatest((F.octet_length(units) / 2).cast("int") - SHINGLE + 1, F.lit(1))
+    hashes = lambda units: F.transform(F.sequence(F.lit(1), last(units)), lambda i: _shingle(units, i))
+    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-16BE")), hashes)[0])
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -59,6 +60,9 @@ class Encoder:
             self.ids = {p: i for p, i in plain.items() if len(p) == 1 or self._merged(p, plain) == [p]}
         self.all = plain
         self.unknown = vocabulary.pieces.index("<unk>") if "<unk>" in vocabulary.pieces else 0
+        # The bytes of every piece; control pieces have none.
+        raw = {i: bytes([b]) for b, i in self.bytes.items()} | {i: p.encode() for p, i in plain.items()} | {self.unknown: " \u2047 ".encode()}
+        self.raw = [raw.get(i, b"") for i in range(len(vocabulary.pieces))]
         self.longest = max(map(len, self.ids), default=1)
         self.inside = np.unique([ord(a) << 32 | ord(b) for p in self.ids for a, b in zip(p, p[1:], strict=False)]).astype(np.int64)
         self.hashes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -204,25 +208,19 @@ class Encoder:
             for start in range(0, len(words), 20000):
                 part = words[start : start + 20000]
                 known.update(zip(part, self._solve(part), strict=True))
-        return [None if t is None else [i for w in words for i in known[w]] for t, words in zip(texts, cut, strict=True)]
+        return [
+            None if t is None else list(chain.from_iterable(map(known.__getitem__, words)))
+            for t, words in zip(texts, cut, strict=True)
+        ]
 
     def decode(self, ids: list[int] | None) -> str | None:
         """The text of a list of ids, bytes that are not UTF-8 replaced."""
         if ids is None:
             return None
-        raw = b"".join(self._raw[i] for i in ids)
+        raw = b"".join(map(self.raw.__getitem__, ids))
         text = raw.decode("utf-8", "replace").replace(_SPACE, " ")
         return text[1:] if text.startswith(" ") else text
 
-    @property
-    def _raw(self) -> list[bytes]:
-        """The bytes of every piece; control pieces have none."""
-        if not hasattr(self, "_pieces"):
-            known = {i: bytes([b]) for b, i in self.bytes.items()} | {i: p.encode() for p, i in self.all.items()}
-            known[self.unknown] = " \u2047 ".encode()
-            self._pieces = [known.get(i, b"") for i in range(len(self.vocabulary.pieces))]
-        return self._pieces
-
 
 def read_vocabulary(path: str) -> Vocabulary:
     """The pieces of a SentencePiece model file whose text rules are the identity with a leading space."""
@@ -251,7 +249,7 @@ def encoded(model: str, text: str) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             texts = batch.tolist()
-            yield pd.Series([i for at in range(0, len(texts), 256) for i in _encoder(model).encode(texts[at : at + 256])], dtype=object)
+            yield pd.Series([i for at in range(0, len(texts), 2048) for i in _encoder(model).encode(texts[at : at + 2048])], dtype=object)
 
     return ids(text)
 

@@ -49,10 +49,10 @@ def segments(texts: list[bytes]) -> pd.DataFrame:
     raw = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64) + np.uint64(1)
     if len(raw) < LENGTH:
         return pd.DataFrame({c: np.zeros(0, np.int64) for c in ("doc", "start", "strings", "anchor", "content")})
-    hashes, width, power = raw, 1, _PRIME
+    hashes, width = raw, 1
     while width < _ANCHOR:
-        hashes = hashes[:-width] * power + hashes[width:]
-        width, power = width * 2, power * power
+        hashes = hashes[:-width] * np.uint64(pow(int(_PRIME), width, 1 << 64)) + hashes[width:]
+        width *= 2
     hashes = _mixed(hashes)
     chosen = _sliding((hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64), _CHOICES) & _PLACE
     bounds = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
