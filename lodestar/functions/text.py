@@ -44,9 +44,7 @@ _CASE_IGNORABLE = (
     "\\u002E\\u2018\\u2019\\u2024\\uFE52\\uFF07\\uFF0E"
     "\\u0027]"
 )
-# Java look-behinds must be bounded; 64 case-ignorable characters between the
-# letter and the sigma is far beyond any real word.
-FINAL_SIGMA = f"(?<={_CASED}{_CASE_IGNORABLE}{{0,64}})Σ(?!{_CASE_IGNORABLE}*{_CASED})"
+FINAL_SIGMA = f"({_CASED}{_CASE_IGNORABLE}*)Σ(?!{_CASE_IGNORABLE}*{_CASED})"
 
 
 def unicode_lower(text: Column) -> Column:
@@ -62,7 +60,7 @@ def unicode_lower(text: Column) -> Column:
 
 def _sigmas_mapped(text: Column) -> Column:
     """``text`` with each capital sigma replaced by ς when final and σ otherwise."""
-    return F.translate(F.regexp_replace(text, FINAL_SIGMA, "ς"), "Σ", "σ")
+    return F.translate(F.regexp_replace(text, FINAL_SIGMA, "$1ς"), "Σ", "σ")
 
 
 def cleaned_text(line: Column, strip: str = DELETED_PUNCTUATION) -> Column:

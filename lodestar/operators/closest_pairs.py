@@ -52,6 +52,9 @@ CELL_SIDE_IN_REACHES = 4.0
 # a unit of the sixth decimal beyond the bound can still round to a tie.
 ROUNDING_SLACK_KM = 1e-6
 
+# Rows of one id in a cell from which that id is kept from meeting itself.
+CROWD = 100
+
 RESULT_SCHEMA = T.StructType(
     [
         T.StructField("rank", T.LongType()),
@@ -152,9 +155,10 @@ def closest_point_pairs(points: DataFrame, k: int = 15, radius_km: float = EARTH
         "cy",
         "cz",
     )
+    left, right = _without_own_pairs(left, right)
     raw = haversine_km(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2"), radius_km)
     candidates = (
-        left.join(right, ["cx", "cy", "cz"])
+        left.join(right, ["cx", "cy", "cz", "side"])
         .where(F.col("id1") < F.col("id2"))
         .select("id1", "name1", "id2", "name2", "copies1", "copies2", raw.alias("raw"))
         .where(F.col("raw") <= bound_km)
@@ -180,6 +184,23 @@ def closest_point_pairs(points: DataFrame, k: int = 15, radius_km: float = EARTH
     return top.select(rank.alias("rank"), "id1", "name1", "id2", "name2", "distance").orderBy("rank")
 
 
+def _without_own_pairs(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of the cell join a ``side`` that keeps a crowded id from meeting itself.
+
+    One id may stand at very many places of a cell, and rows of one id never
+    form a pair. In cells where an id has over ``CROWD`` rows, the most
+    frequent id's rows form a side of their own, which only other ids meet.
+    """
+    cell = ["cx", "cy", "cz"]
+    crowds = right.groupBy(*cell, "id2").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD)
+    crowds = materialize(crowds.groupBy(*cell).agg(F.max_by("id2", "n").alias("crowd")))
+    own = F.when(F.col("id1") == F.col("crowd"), F.array(F.lit(0)))
+    sides = own.when(F.col("crowd").isNotNull(), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    left = left.join(crowds, cell, "left").withColumn("side", F.explode(sides)).drop("crowd")
+    crowded = F.coalesce(F.col("id2") == F.col("crowd"), F.lit(False)).cast("int")
+    return left, right.join(crowds, cell, "left").withColumn("side", crowded).drop("crowd")
+
+
 def capped_points(points: DataFrame, keep: int) -> DataFrame:
     """Identical rows collapsed with ``copies``; at each location only the ``keep`` smallest ids.
 

@@ -11,25 +11,9 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over all cores when its scan yields fewer partitions than that.
-
-    A Parquet file with a single row group is read by one task however
-    large it is; tokenizing it in one task would leave the other cores idle.
-    Inputs that already have enough splits, as any large table does, are
-    returned unchanged, so no shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(target) if current < target else df
-
-
 def corpus_lines(spark: SparkSession, root: str) -> DataFrame:
     """The corpus as one ``line`` per row, every row counted (repeats included)."""
-    return spread(table(spark, root, "corpus_lines").select("line"))
+    return table(spark, root, "corpus_lines").select("line")
 
 
 def impact_records(spark: SparkSession, root: str) -> DataFrame:

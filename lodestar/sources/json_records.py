@@ -180,17 +180,19 @@ _VARIANT_TYPES = {
     "INT": "BIGINT",
     "FLOAT": "DOUBLE",
 }
-_TYPE_TOKEN = re.compile(r"(^|: |ARRAY<)(OBJECT<|VOID|VARIANT|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\s*\d+\))")
+_TYPE_TOKEN = re.compile(r"(`(?:[^`]|``)*`)|(^|: |ARRAY<)(OBJECT<|VOID|VARIANT|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\s*\d+\))")
 
 
 def _as_json_inference_ddl(variant_schema: str) -> str:
     """Translate a merged variant schema into the DDL of the inferred JSON schema."""
 
     def replace(match: re.Match) -> str:
-        token = match.group(2)
+        if match.group(1):  # a quoted name, whatever it looks like
+            return match.group(1)
+        token = match.group(3)
         if token.startswith("DECIMAL"):
-            return match.group(1) + "DOUBLE"
-        return match.group(1) + _VARIANT_TYPES.get(token, token)
+            return match.group(2) + "DOUBLE"
+        return match.group(2) + _VARIANT_TYPES.get(token, token)
 
     return _TYPE_TOKEN.sub(replace, variant_schema)
 
@@ -204,6 +206,17 @@ def _leaf_types(data_type: T.DataType, prefix: str = ""):
             yield path, field.dataType.simpleString()
 
 
+def _merged_type(one: str, other: str) -> str:
+    """The type that JSON inference gives to values of both types."""
+    if one == other:
+        return one
+    if {one, other} == {"bigint", "double"}:
+        return "double"
+    if one.startswith("array<") and other.startswith("array<"):
+        return f"array<{_merged_type(one[6:-1], other[6:-1])}>"
+    return "string"
+
+
 def infer_body_schema(valid_bodies: DataFrame, body: str = "body") -> DataFrame:
     """Leaf fields of every element of every body with their inferred types: ``path, data_type``.
 
@@ -217,11 +230,21 @@ def infer_body_schema(valid_bodies: DataFrame, body: str = "body") -> DataFrame:
     """
     spark = valid_bodies.sparkSession
     elements = valid_bodies.select(F.explode(F.from_json(F.col(body), "array<string>")).alias("e"))
-    merged = elements.agg(F.expr("schema_of_variant_agg(try_parse_json(e))").alias("s")).first()
+    refused = F.col("e").isNotNull() & F.expr("try_parse_json(e)").isNull()
+    merged = elements.agg(
+        F.expr("schema_of_variant_agg(try_parse_json(e))").alias("s"), F.count_if(refused).alias("refused")
+    ).first()
     rows = []
     if merged is not None and merged["s"] and merged["s"].startswith("OBJECT<"):
         struct = T.DataType.fromDDL(_as_json_inference_ddl(merged["s"]))
         rows = list(_leaf_types(struct))
+    if merged is not None and merged["refused"]:
+        # Objects that repeat a key are no variants; the JSON reader infers them, repeats included.
+        texts = elements.where(refused).select("e").rdd.map(lambda row: row[0])
+        types: dict[str, str] = {}
+        for path, kind in [*rows, *_leaf_types(spark.read.json(texts).schema)]:
+            types[path] = _merged_type(types.get(path, kind), kind)
+        rows = list(types.items())
     return spark.createDataFrame(rows, "path string, data_type string")
 
 

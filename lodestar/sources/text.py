@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,20 +22,25 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under ``path``: ``file_name`` relative to ``path`` and ``body``.
 
     Each file is one task and must fit in memory as one string, as with any
-    whole-file format such as a multi-line JSON document.
+    whole-file format such as a multi-line JSON document. Files whose names
+    begin with ``_`` or ``.`` are markers and unfinished writes by Spark's
+    convention, and no Spark reader returns them; rename such files first.
     """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     return files.select(relative_file_name(path).alias("file_name"), F.col("value").alias("body"))
 
 
 def relative_file_name(folder: str) -> Column:
-    """The path of the row's input file relative to ``folder``, percent-decoding undone.
+    """The path of the row's input file relative to ``folder``, however the folder is spelled.
 
-    Spark reports each file as a URI; the folder is matched by its path
-    alone, so ``/data/x``, ``file:/data/x`` and ``file:///data/x`` all work.
+    Spark reports each file as a percent-encoded URI. Both it and the folder,
+    which may be relative or hold any characters, are brought to the plain
+    absolute path before they are compared.
     """
-    key = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/", folder).rstrip("/") + "/"
-    located = F.col("_metadata.file_path")
-    start = F.locate(key, located)
-    relative = F.when(start > 0, located.substr(start + F.lit(len(key)), F.lit(1 << 30))).otherwise(located)
-    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    context = SparkSession.active().sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(context._jsc.hadoopConfiguration())
+    start = store.makeQualified(path).toUri().getPath().rstrip("/") + "/"
+    located = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    plain = F.regexp_replace(located, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.when(plain.startswith(start), F.substring(plain, len(start) + 1, 1 << 30)).otherwise(plain)
