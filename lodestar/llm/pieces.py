@@ -17,13 +17,17 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.llm.words import slices
+
 _SPACE = "\u2581"
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
 #: Longer words are rare; they are solved one by one, so that a word's length never multiplies a batch.
 _BATCH_LENGTH = 64
 #: Encoded words that a task remembers at most.
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
+#: Characters of text that are encoded together, to bound a task's memory.
+_TOGETHER = 4 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -249,7 +253,9 @@ def encoded(model: str, text: str) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             texts = batch.tolist()
-            yield pd.Series([i for at in range(0, len(texts), 2048) for i in _encoder(model).encode(texts[at : at + 2048])], dtype=object)
+            for part in slices(texts, _TOGETHER):
+                found = _encoder(model).encode(texts[part])
+                yield pd.Series([None if i is None else np.array(i, np.int32) for i in found], dtype=object)
 
     return ids(text)
 
@@ -260,7 +266,9 @@ def decoded(model: str, ids: str) -> Column:
     @F.pandas_udf("string")
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([_encoder(model).decode(None if i is None else i.tolist()) for i in batch], dtype=object)
+            for at in range(0, len(batch), 1000):
+                part = batch.iloc[at : at + 1000]
+                yield pd.Series([_encoder(model).decode(None if i is None else i.tolist()) for i in part], dtype=object)
 
     return texts(ids)
 
