@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,7 @@ _BYTE = re.compile("<0x([0-9A-F]{2})>")
 #: Longer words are rare; they are solved one by one, so that a word's length never multiplies a batch.
 _BATCH_LENGTH = 64
 #: Encoded words that a task remembers at most.
-_REMEMBERED = 200_000
+_REMEMBERED = 500_000
 #: Characters of text that are encoded together, to bound a task's memory.
 _TOGETHER = 4 << 20
 
@@ -79,7 +79,8 @@ class Encoder:
             order = np.argsort(hashes)
             self.hashes[length] = hashes[order], np.array([i for _, i in entries])[order]
         self.apart: dict[int, bool] = {}
-        self.known: dict[str, list[int]] = {}
+        # The ids of words solved before, packed as 32-bit numbers.
+        self.known: dict[str, bytes] = {}
 
     def _merged(self, text: str, pieces: dict[str, int]) -> list[str]:
         """The pieces that remain when the best-scored neighbours are merged first, leftmost among equals."""
@@ -197,7 +198,7 @@ class Encoder:
         cuts = [0, *(np.flatnonzero(self.inside[at] != pairs) + 1).tolist(), len(text)] if len(self.inside) else range(len(text) + 1)
         return [text[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
-    def encode(self, texts: list[str | None]) -> list[list[int] | None]:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """The ids of every text; null stays null and an empty text has none."""
         cut = [self._words((_SPACE + t.replace(" ", _SPACE))) if t else [] for t in texts]
         if len(self.known) > _REMEMBERED:
@@ -205,15 +206,15 @@ class Encoder:
         known, by_length = self.known, defaultdict(list)
         for word in {w for words in cut for w in words if w not in known}:
             if len(word) > _BATCH_LENGTH or (len(word) == 1 and word not in self.ids):
-                known[word] = self._single(word)
+                known[word] = array("i", self._single(word)).tobytes()
             else:
                 by_length[len(word)].append(word)
         for words in by_length.values():
             for start in range(0, len(words), 20000):
                 part = words[start : start + 20000]
-                known.update(zip(part, self._solve(part), strict=True))
+                known.update((w, array("i", ids).tobytes()) for w, ids in zip(part, self._solve(part), strict=True))
         return [
-            None if t is None else list(chain.from_iterable(map(known.__getitem__, words)))
+            None if t is None else np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
             for t, words in zip(texts, cut, strict=True)
         ]
 
@@ -254,8 +255,7 @@ def encoded(model: str, text: str) -> Column:
         for batch in batches:
             texts = batch.tolist()
             for part in slices(texts, _TOGETHER):
-                found = _encoder(model).encode(texts[part])
-                yield pd.Series([None if i is None else np.array(i, np.int32) for i in found], dtype=object)
+                yield pd.Series(_encoder(model).encode(texts[part]), dtype=object)
 
     return ids(text)
 

@@ -26,7 +26,7 @@ def test_same_ids_as_the_library(path):
     pieces = [model.id_to_piece(i).replace("\u2581", " ") for i in range(259, 32000)]
     texts = TEXTS + ["".join(rng.choices(pieces, k=40)) for _ in range(300)]
     texts += ["".join(rng.choices("etaoinshrdlu ETA.,'", k=200)) for _ in range(100)]
-    ids = encoder.encode(texts)
+    ids = [i.tolist() for i in encoder.encode(texts)]
     for text, got in zip(texts, ids, strict=True):
         assert got == model.encode(text), text
         assert encoder.decode(got) == text
@@ -45,7 +45,7 @@ def test_unigram_scores():
         return max(scores[pieces.index(text[:n])] + best(text[n:]) for n in range(1, 5) if text[:n] in pieces)
 
     for text in ("".join(rng.choices("abc", k=9)) for _ in range(50)):
-        ids = encoder.encode([text])[0]
+        ids = encoder.encode([text])[0].tolist()
         assert encoder.decode(ids) == text
         assert sum(scores[i] for i in ids) == pytest.approx(best("\u2581" + text))
 
