@@ -24,10 +24,10 @@ _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
 #: Longer words are rare; they are solved one by one, so that a word's length never multiplies a batch.
 _BATCH_LENGTH = 64
-#: Encoded words that a task remembers at most.
-_REMEMBERED = 500_000
+#: Encoded words, and judged pairs of pieces, that a task remembers between texts.
+_REMEMBERED = 200_000
 #: Characters of text that are encoded together, to bound a task's memory.
-_TOGETHER = 4 << 20
+_TOGETHER = 1 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -203,6 +203,8 @@ class Encoder:
         cut = [self._words((_SPACE + t.replace(" ", _SPACE))) if t else [] for t in texts]
         if len(self.known) > _REMEMBERED:
             self.known.clear()
+        if len(self.apart) > _REMEMBERED:
+            self.apart.clear()
         known, by_length = self.known, defaultdict(list)
         for word in {w for words in cut for w in words if w not in known}:
             if len(word) > _BATCH_LENGTH or (len(word) == 1 and word not in self.ids):
@@ -247,21 +249,28 @@ def ship_model(spark: SparkSession, path: str) -> str:
     return os.path.basename(path)
 
 
-def encoded(model: str, text: str) -> Column:
-    """The column of ids of the text column, for a model sent with :func:`ship_model`."""
+def coded(model: str, text: str) -> Column:
+    """The text column's ids and the text they decode to, for a model sent with :func:`ship_model`.
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    Both come from one function, so a task needs one Python process and one
+    copy of the vocabulary.
+    """
+
+    @F.pandas_udf("piece_ids array<int>, decoded_text string")
+    def ids_and_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(model)
         for batch in batches:
             texts = batch.tolist()
             for part in slices(texts, _TOGETHER):
-                yield pd.Series(_encoder(model).encode(texts[part]), dtype=object)
+                ids = encoder.encode(texts[part])
+                back = [encoder.decode(None if i is None else i.tolist()) for i in ids]
+                yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "decoded_text": pd.Series(back, dtype=object)})
 
-    return ids(text)
+    return ids_and_texts(text)
 
 
 def decoded(model: str, ids: str) -> Column:
-    """The column of texts of a column of ids."""
+    """The column of texts of a column of stored ids."""
 
     @F.pandas_udf("string")
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -281,4 +290,5 @@ def encode_documents(docs: DataFrame, path: str, text: str = "text") -> DataFram
     pieces, comes back as a space. Null texts have null ids.
     """
     model = ship_model(docs.sparkSession, path)
-    return docs.withColumn("piece_ids", encoded(model, text)).withColumn("decoded_text", decoded(model, "piece_ids"))
+    others = docs.drop("piece_ids", "decoded_text").columns
+    return docs.select(F.struct(*others).alias("row"), coded(model, text).alias("coded")).select("row.*", "coded.*")

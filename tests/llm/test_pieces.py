@@ -6,7 +6,7 @@ import random
 import pytest
 import sentencepiece
 
-from lodestar.llm.pieces import Encoder, Vocabulary, encode_documents, read_vocabulary
+from lodestar.llm.pieces import Encoder, Vocabulary, decoded, encode_documents, read_vocabulary, ship_model
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +54,12 @@ def test_documents(spark, path):
     docs = spark.createDataFrame([(1, "A b"), (2, None), (3, "")], "doc_id long, text string")
     rows = {r.doc_id: (r.piece_ids, r.decoded_text) for r in encode_documents(docs, path).collect()}
     assert rows[2] == (None, None) and rows[3] == ([], "") and rows[1][1] == "A b"
+
+
+def test_clashing_columns_and_stored_ids(spark, path):
+    docs = spark.createDataFrame([(1, "A b", "x", 5), (1, "A b", None, None)], "row long, text string, coded string, piece_ids int")
+    rows = encode_documents(docs, path)
+    assert rows.columns == ["row", "text", "coded", "piece_ids", "decoded_text"]
+    again = rows.select("coded", "decoded_text", decoded(ship_model(spark, path), "piece_ids").alias("again")).collect()
+    assert sorted(map(tuple, again), key=str) == [("x", "A b", "A b"), (None, "A b", "A b")]
+    assert encode_documents(docs.limit(0), path).count() == 0
