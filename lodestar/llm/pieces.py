@@ -24,8 +24,10 @@ _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
 #: Longer words are rare; they are solved one by one, so that a word's length never multiplies a batch.
 _BATCH_LENGTH = 64
-#: Encoded words, and judged pairs of pieces, that a task remembers between texts.
+#: Encoded words, and pairs of pieces in very long words, that a task remembers between texts.
 _REMEMBERED = 200_000
+#: Judged pairs are kept in a table of two to this power.
+_SLOT_BITS = 21
 #: Characters of text that are encoded together, to bound a task's memory.
 _TOGETHER = 1 << 20
 
@@ -59,10 +61,10 @@ class Encoder:
         self.vocabulary = vocabulary
         self.bytes = {int(m[1], 16): i for i, p in enumerate(vocabulary.pieces) if (m := _BYTE.fullmatch(p))}
         plain = {p: i for i, p in enumerate(vocabulary.pieces) if p and not re.fullmatch("<.*>", p)}
+        self.score = {p: vocabulary.scores[i] for p, i in plain.items()}
         self.ids = plain
         if vocabulary.merges:
-            self.ids = {p: i for p, i in plain.items() if len(p) == 1 or self._merged(p, plain) == [p]}
-        self.all = plain
+            self.ids = {p: i for p, i in plain.items() if len(p) == 1 or self._merged(p) == [p]}
         self.unknown = vocabulary.pieces.index("<unk>") if "<unk>" in vocabulary.pieces else 0
         # The bytes of every piece; control pieces have none.
         raw = {i: bytes([b]) for b, i in self.bytes.items()} | {i: p.encode() for p, i in plain.items()} | {self.unknown: " \u2047 ".encode()}
@@ -79,18 +81,24 @@ class Encoder:
             order = np.argsort(hashes)
             self.hashes[length] = hashes[order], np.array([i for _, i in entries])[order]
         self.apart: dict[int, bool] = {}
+        self.judged, self.answers = np.full(1 << _SLOT_BITS, -1), np.zeros(1 << _SLOT_BITS, bool)
         # The ids of words solved before, packed as 32-bit numbers.
         self.known: dict[str, bytes] = {}
 
-    def _merged(self, text: str, pieces: dict[str, int]) -> list[str]:
+    def _merged(self, text: str) -> list[str]:
         """The pieces that remain when the best-scored neighbours are merged first, leftmost among equals."""
-        parts, scores = list(text), self.vocabulary.scores
-        while True:
-            pairs = [(-scores[pieces[a + b]], i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if a + b in pieces]
-            if not pairs:
-                return parts
-            _, at = min(pairs)
+        score, never = self.score.get, -np.inf
+        parts = list(text)
+        joined = [score(a + b, never) for a, b in zip(parts, parts[1:], strict=False)]
+        while joined and (top := max(joined)) > never:
+            at = joined.index(top)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del joined[at]
+            if at:
+                joined[at - 1] = score(parts[at - 1] + parts[at], never)
+            if at < len(joined):
+                joined[at] = score(parts[at] + parts[at + 1], never)
+        return parts
 
     @staticmethod
     def _prefix_hashes(codes: np.ndarray) -> np.ndarray:
@@ -100,18 +108,25 @@ class Encoder:
             out[:, i + 1] = out[:, i] * _PRIME + codes[:, i]
         return out
 
+    def _stays(self, before: int, after: int) -> bool:
+        """Whether merging keeps two neighbouring pieces apart."""
+        a, b = self.vocabulary.pieces[before], self.vocabulary.pieces[after]
+        return a + b not in self.score and self._merged(a + b) == [a, b]
+
     def _follows(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Whether merging keeps each pair of pieces apart; answers are remembered."""
-        pairs, places = np.unique(before << 32 | after, return_inverse=True)
-        answers = np.empty(len(pairs), bool)
-        pieces = self.vocabulary.pieces
-        for i, pair in enumerate(pairs.tolist()):
-            answer = self.apart.get(pair)
-            if answer is None:
-                a, b = pieces[pair >> 32], pieces[pair & 0xFFFFFFFF]
-                answer = self.apart[pair] = self._merged(a + b, self.all) == [a, b]
-            answers[i] = answer
-        return answers[places]
+        """:meth:`_stays` for many pairs; every slot of a fixed table remembers the latest pair that fell into it."""
+        pairs = before << 32 | after
+        slots = (pairs.astype(np.uint64) * _PRIME >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        answers = self.answers[slots]
+        new = np.flatnonzero(self.judged[slots] != pairs)
+        if len(new):
+            unseen, places = np.unique(pairs[new], return_inverse=True)
+            found = np.array([self._stays(pair >> 32, pair & 0xFFFFFFFF) for pair in unseen.tolist()])
+            answers[new] = found[places]
+            # Where new pairs share a slot, the first one is kept.
+            kept, first = np.unique(slots[new], return_index=True)
+            self.judged[kept], self.answers[kept] = pairs[new][first], answers[new][first]
+        return answers
 
     def _solve(self, words: list[str]) -> list[list[int]]:
         """Encode words of one length together."""
@@ -124,7 +139,9 @@ class Encoder:
         power = np.cumprod(np.full(self.longest + 1, _PRIME))
         scores = np.array(self.vocabulary.scores)
         for end in range(1, length + 1):
-            for size in range(1, min(end, self.longest) + 1):
+            # Longer pieces come first, so that of equal scores the shortest piece is written last and stays.
+            matches = []
+            for size in range(min(end, self.longest), 0, -1):
                 if size not in self.hashes:
                     continue
                 hashes, ids = self.hashes[size]
@@ -132,17 +149,21 @@ class Encoder:
                 wanted = prefix[:, end] - prefix[:, start] * power[size - 1]
                 at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
                 rows = np.flatnonzero((hashes[at] == wanted) & (best[:, start] > -np.inf))
-                found = ids[at[rows]]
-                if self.vocabulary.merges:
-                    if start:
-                        allowed = self._follows(piece[rows, start], found)
-                        rows, found = rows[allowed], found[allowed]
-                    total = np.zeros(len(rows))
-                else:
-                    total = best[rows, start] + scores[found]
-                better = total > best[rows, end]
-                rows, found = rows[better], found[better]
-                best[rows, end], back[rows, end], piece[rows, end] = total[better], size, found
+                matches.append((rows, ids[at[rows]], np.full(len(rows), size)))
+            if not matches:
+                continue
+            rows, found, sizes = map(np.concatenate, zip(*matches, strict=True))
+            starts = end - sizes
+            if self.vocabulary.merges:
+                total = np.zeros(len(rows))
+                later = np.flatnonzero(starts)
+                apart = self._follows(piece[rows[later], starts[later]], found[later])
+                order = np.sort(np.concatenate([np.flatnonzero(starts == 0), later[apart]]))
+            else:
+                total = best[rows, starts] + scores[found]
+                order = np.argsort(total, kind="stable")
+            rows = rows[order]
+            best[rows, end], back[rows, end], piece[rows, end] = total[order], sizes[order], found[order]
         out = []
         for row, (steps, ids) in enumerate(zip(back.tolist(), piece.tolist(), strict=True)):
             end, found = length, []
@@ -154,7 +175,7 @@ class Encoder:
 
     def _single(self, word: str) -> list[int]:
         """Encode one word by the same rule, a character at a time."""
-        pieces, scores = self.vocabulary.pieces, self.vocabulary.scores
+        scores = self.vocabulary.scores
         best: list[tuple[float, int, int] | None] = [(0.0, 0, -1)]
         for end in range(1, len(word) + 1):
             choice = None
@@ -168,8 +189,7 @@ class Encoder:
                     if start:
                         pair = best[start][2] << 32 | found
                         if pair not in self.apart:
-                            a, b = pieces[pair >> 32], pieces[found]
-                            self.apart[pair] = self._merged(a + b, self.all) == [a, b]
+                            self.apart[pair] = self._stays(best[start][2], found)
                         if not self.apart[pair]:
                             continue
                 if choice is None or total > choice[0]:
@@ -202,7 +222,8 @@ class Encoder:
         """The ids of every text; null stays null and an empty text has none."""
         cut = [self._words((_SPACE + t.replace(" ", _SPACE))) if t else [] for t in texts]
         if len(self.known) > _REMEMBERED:
-            self.known.clear()
+            # Frequent words are among those at hand, so they need not be solved again.
+            self.known = {w: self.known[w] for words in cut for w in words if w in self.known}
         if len(self.apart) > _REMEMBERED:
             self.apart.clear()
         known, by_length = self.known, defaultdict(list)
