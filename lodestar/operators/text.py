@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.text import DELETED_PUNCTUATION, letter_signature, neighbour_pairs, words_of
+from lodestar.storage import materialize
 
 
 def tokenize(lines: DataFrame, column: str = "line", strip: str = DELETED_PUNCTUATION) -> DataFrame:
@@ -202,3 +203,29 @@ def corpus_summary(lines: DataFrame, column: str = "line") -> DataFrame:
         n_code_points.alias("n_code_points"),
         F.when(n_words > 0, F.sum(F.length("word")) / n_words).cast("double").alias("avg_word_length"),
     )
+
+
+def file_keywords(lines: DataFrame, k: int = 10, file: str = "source", column: str = "line") -> DataFrame:
+    """The ``k`` words that best set each file apart: ``<file>, rank, word, count, n_files, score``.
+
+    A word scores its occurrences in the file times the natural logarithm of
+    the number of files over the number of files with that word, rounded to
+    6 decimals; ties are broken by word ascending. Only files with at least
+    one word count. The corpus is tokenized once; its counts per file and
+    word are combined inside each task and stored, and the ranking keeps ``k``
+    words per task before its shuffle, so a file that holds much of the
+    corpus never meets whole in one task.
+    """
+    words = lines.select(file, F.explode(words_of(F.col(column))).alias("word"))
+    counts = materialize(words.groupBy(file, "word").agg(F.count(F.lit(1)).alias("count")))
+    n = counts.select(file).distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    scored = counts.join(spread, "word").withColumn(
+        "score", F.round(F.col("count") * F.log(F.lit(float(n)) / F.col("n_files")), 6)
+    )
+    rank = F.row_number().over(Window.partitionBy(file).orderBy(F.col("score").desc(), F.col("word").asc()))
+    return (
+        scored.withColumn("rank", rank)
+        .where(F.col("rank") <= k)
+        .select(file, F.col("rank").cast("bigint").alias("rank"), "word", "count", "n_files", "score")
+    )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import geo, records, text
 from lodestar.operators.closest_pairs import closest_pairs
-from lodestar.plans.tables import corpus_lines, extra_points, impact_feed_files
+from lodestar.plans.tables import corpus_lines, extra_points, impact_feed_files, impact_records
 from lodestar.sources import json_records
 from lodestar.storage import materialize
 
@@ -179,3 +179,22 @@ def impact_records_job(
     }
     root_folder = output_root or default_output_root(spark, "impact_records_job")
     return publish(spark, outputs, root_folder, database=database, concurrent_writes=concurrent_writes)
+
+
+def clean_records_job(
+    spark: SparkSession, root: str, output_root: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Turn the catalogued records into a typed table without repeats, and set aside those that cannot be trusted.
+
+    Writes ``clean_records`` and ``refused_records``, which holds every
+    refused record unchanged with all its ``reasons``. Returns the clean
+    records of this run.
+    """
+    judged = records.with_refusals(impact_records(spark, root))
+    outputs = {
+        "clean_records": records.typed_records(judged.where(F.size("reasons") == 0)),
+        "refused_records": judged.where(F.size("reasons") > 0),
+    }
+    root_folder, run_id = output_root or default_output_root(spark, "clean_records_job"), new_run_id()
+    publish(spark, outputs, root_folder, run_id, database)
+    return spark.read.parquet(f"{root_folder.rstrip('/')}/clean_records/run={run_id}")

@@ -163,3 +163,12 @@ def test_single_pass_counts_equal_separate_counts(spark, data_root):
 def test_tokenize_with_other_deleted_characters(spark):
     df = spark.createDataFrame([("a-b c,d",)], "line string")
     assert [r.word for r in text.tokenize(df, strip="-").collect()] == ["ab", "c,d"]
+
+
+def test_file_keywords_rank_rare_words_first(spark):
+    lines = spark.createDataFrame([("a", "the cat. the CAT"), ("a", "dog"), ("b", "the dog"), ("c", " ")], "source string, line string")
+    rows = text.file_keywords(lines, k=2).orderBy("source", "rank").collect()
+    assert [tuple(r) for r in rows] == [
+        ("a", 1, "cat", 2, 1, 1.386294), ("a", 2, "dog", 1, 2, 0.0),
+        ("b", 1, "dog", 1, 2, 0.0), ("b", 2, "the", 1, 2, 0.0),
+    ]
