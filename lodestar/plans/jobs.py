@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import geo, records, text
 from lodestar.operators.closest_pairs import closest_pairs
-from lodestar.plans.tables import corpus_lines, extra_points, impact_feed_files, impact_records
+from lodestar.plans.tables import corpus_lines, extra_points, impact_feed_files, impact_records, table
 from lodestar.sources import json_records
 from lodestar.storage import materialize
+from lodestar.streaming import feed as stream_feed
 
 
 def new_run_id() -> str:
@@ -198,3 +199,24 @@ def clean_records_job(
     root_folder, run_id = output_root or default_output_root(spark, "clean_records_job"), new_run_id()
     publish(spark, outputs, root_folder, run_id, database)
     return spark.read.parquet(f"{root_folder.rstrip('/')}/clean_records/run={run_id}")
+
+
+def incremental_feed_records(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Read file arrivals as a stream and return the records of each file name's latest arrival.
+
+    Every arrival is checked and stored once under ``<output_root>/arrivals``;
+    the folder ``valid=false`` there is the quarantine. A later call with the
+    same ``output_root`` continues where the last one stopped. Without one,
+    the stream starts afresh in a new folder.
+    """
+    folder = output_root or f"{default_output_root(spark, 'incremental_feed_records')}/{new_run_id()}"
+    # The pattern matches the table alone, be it one file or a folder of files.
+    arrivals = spark.readStream.schema(table(spark, root, "impact_feed_arrivals").schema).parquet(
+        f"{root.rstrip('/')}/impact_feed_arrivals[.]parquet"
+    )
+    checked = stream_feed.checked_arrivals(arrivals)
+    stored = f"{folder.rstrip('/')}/arrivals"
+    stream_feed.start_to_parquet(
+        checked, stored, f"{folder.rstrip('/')}/progress", available_now=True, partition_by=("valid",)
+    ).awaitTermination()
+    return stream_feed.current_records(spark.read.schema(checked.schema).parquet(stored))

@@ -107,19 +107,20 @@ def latest_deliveries(
     return deliveries.join(keys, delivery_id, "left_semi")
 
 
-def flatten_records(checked: DataFrame, file_name: str = "file_name") -> DataFrame:
-    """One row per element of each valid body, with :data:`PARSED_COLUMNS`.
+def flatten_records(checked: DataFrame, file_name: str = "file_name", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per element of each valid body, with :data:`PARSED_COLUMNS`; columns to ``keep`` follow the file name.
 
     Invalid bodies have null ``records`` and valid ones hold no null
     element, so the outer explode followed by a null filter keeps exactly
     the elements; the filter sits on the generated column and is never
     pushed below the parse.
     """
-    rows = checked.select(F.col(file_name).alias("file_name"), F.explode_outer("records").alias("r")).where(
-        F.col("r").isNotNull()
-    )
+    rows = checked.select(
+        F.col(file_name).alias("file_name"), *keep, F.explode_outer("records").alias("r")
+    ).where(F.col("r").isNotNull())
     return rows.select(
         "file_name",
+        *keep,
         *[F.col(f"r.{name}").alias(name) for name in TEXT_FIELDS],
         F.col("r.geolocation.type").alias("geo_type"),
         F.col("r.geolocation.coordinates").alias("coordinates"),

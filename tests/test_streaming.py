@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 
-from lodestar.sources.json_records import read_record_files
+from lodestar.plans import jobs
+from lodestar.sources.json_records import parse_feed, read_record_files
 from lodestar.streaming import feed
+from tests.compare import assert_same_bag
 
 # Made-up delivery bodies.
 FIRST = json.dumps([{"id": "1", "name": "a", "mass": 5}, {"id": "2", "name": "b"}], indent=2)
@@ -38,3 +40,32 @@ def test_stream_matches_batch_and_resumes(spark, tmp_path):
     rows = spark.read.parquet(str(out / "records")).collect()
     assert sorted(r.id for r in rows) == ["1", "2", "3"]
     assert [r.file_name for r in spark.read.parquet(str(out / "bad")).collect()] == ["2024-01-01/broken.json"]
+
+
+def test_incremental_feed_records_continue_after_a_stop(spark, tmp_path):
+    """Made-up arrivals in two portions: late, replaced, emptied and invalid files."""
+    portions = [
+        [(1, "a", 1, '[{"id": "old"}]'), (2, "b", 5, '[{"id": "b"}, {"id": "b"}]'), (3, "c", 1, '[{"id": "c"}]')],
+        [(4, "a", 2, '[{"id": "new"}]'), (5, "b", 4, '[{"id": "late"}]'), (6, "c", 1, "[]"), (7, "d", 1, "{"), (8, "a", 1, "x")],
+    ]
+    expected = [[("a", 1, "old"), ("b", 2, "b"), ("b", 2, "b"), ("c", 3, "c")], [("a", 4, "new"), ("b", 2, "b"), ("b", 2, "b")]]
+    for rows, records in zip(portions, expected):
+        arrivals = spark.createDataFrame(rows, "arrival_id long, file_name string, at long, body string")
+        arrivals.selectExpr("arrival_id", "file_name", "timestamp_seconds(at) AS arrived_at", "body").write.mode("append").parquet(
+            str(tmp_path / "impact_feed_arrivals.parquet")
+        )
+        for _ in range(2):
+            current = jobs.incremental_feed_records(spark, str(tmp_path), output_root=str(tmp_path / "out"))
+            assert sorted((r.file_name, r.arrival_id, r.id) for r in current.collect()) == records
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "arrivals")).where("not valid")
+    assert sorted((r.arrival_id, r.body) for r in quarantine.collect()) == [(7, "{"), (8, "x")]
+
+
+def test_incremental_feed_records_equal_the_batch_reader(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    arrivals = spark.read.parquet(f"{root}/impact_feed_arrivals.parquet")
+    batch = parse_feed(arrivals.withColumnsRenamed({"arrival_id": "feed_id", "arrived_at": "received_at"}))
+    streamed = jobs.incremental_feed_records(spark, root)
+    assert streamed.columns == ["file_name", "arrival_id", *batch.columns[1:]]
+    assert batch.count() > 0
+    assert_same_bag(streamed.drop("arrival_id").collect(), batch.collect())
