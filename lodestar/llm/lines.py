@@ -16,6 +16,8 @@ SIMILARITY = 0.8
 ROWS, BANDS = 3, 6
 #: Keys of at most this many lines (8 bytes each) are broadcast; more are joined by a shuffle.
 BROADCAST_LINES = 4_000_000
+#: Counters that tell common shingles from rare ones; several shingles may share one.
+COUNTERS = 1 << 16
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -60,27 +62,78 @@ def _shingles(line: str) -> Column:
     return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-16BE")), hashes)[0])
 
 
+def _alike(shared: Column, sizes: Column) -> Column:
+    """Whether two sets are near copies that share so many elements and whose sizes add up to ``sizes``."""
+    return shared >= SIMILARITY * (sizes - shared)
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``(line_id, hub)`` whose exact Jaccard similarity makes them near copies."""
+    both = pairs.join(texts, "line_id").join(texts.select(F.col("line_id").alias("hub"), F.col("line").alias("hub_line")), "hub")
+    sets = both.select("line_id", "hub", _shingles("line").alias("a"), _shingles("hub_line").alias("b"))
+    return sets.where(_alike(F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b"))).select("line_id", "hub")
+
+
+def _candidates(lines: DataFrame) -> DataFrame:
+    """Pairs ``(line_id, hub)`` of lines with different roots, among them all that are near copies.
+
+    ``lines`` has the columns ``line_id``, ``line`` and ``root``. With the
+    shingles of every line in one common order, near copies share some of
+    their first few: so many that they can still be near copies if all later
+    ones are equal. Rare shingles come first, so lines that only have a
+    common template alike seldom become a pair.
+    """
+    sets = store(lines.select("line_id", "root", _shingles("line").alias("set"))).rows
+    counter = lambda shingle: F.pmod(shingle, F.lit(COUNTERS)).cast("int")
+    counts = [0] * COUNTERS
+    for at, n in sets.select(F.explode("set").alias("shingle")).groupBy(counter(F.col("shingle"))).count().collect():
+        counts[at] = n
+    known = lines.sparkSession.createDataFrame([(counts,)], "counts array<long>")
+    ordered = F.sort_array(F.transform("set", lambda s: F.struct(F.get("counts", counter(s)).alias("n"), s.alias("shingle"))))
+    size = F.size("set")
+    later = F.greatest(F.floor(size * SIMILARITY) - 1, F.lit(0)).cast("int")
+    first = F.explode(F.slice(ordered, F.lit(1), size - later)).alias("entry")
+    rows = sets.crossJoin(F.broadcast(known)).select("line_id", "root", size.alias("size"), later.alias("later"), first)
+    rows = store(rows.select("line_id", "root", "size", "later", "entry.shingle")).rows
+    # Lines of the most frequent root are paired with the others only, so a large group costs no more than its lines.
+    roots = rows.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
+    main = roots.agg(F.max(F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("roots")).where(F.col("roots") > 1)
+    shared = store(rows.join(main.select("shingle", F.col("main.root").alias("main")), "shingle")).rows
+    a, b = shared.where(F.col("root") != F.col("main")).alias("a"), shared.alias("b")
+    once = (F.col("b.root") == F.col("b.main")) | (F.col("a.line_id") < F.col("b.line_id"))
+    sizes = F.col("a.size") + F.col("b.size")
+    met = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root")) & once & _alike(F.least("a.size", "b.size"), sizes)
+    pairs = a.join(b, met).groupBy(F.least("a.line_id", "b.line_id").alias("line_id"), F.greatest("a.line_id", "b.line_id").alias("hub"))
+    most = pairs.agg((F.count(F.lit(1)) + F.max(F.greatest("a.later", "b.later"))).alias("most"), F.max(sizes).alias("sizes"))
+    return most.where(_alike(F.col("most"), F.col("sizes"))).select("line_id", "hub")
+
+
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """Verified links ``(line_id, hub)`` between different lines that are near copies.
+    """Links ``(line_id, hub)`` that join all near copies among the lines that meet in a band.
 
-    In every band each line is compared with the smallest of those it meets
-    there, never with all of them, so the work grows with the number of
-    lines. Lines that are similar to each other but not to that one still
-    meet in other bands. Each comparison is the exact Jaccard similarity.
+    In every band each line is first compared with the smallest of those it
+    meets there, which joins most near copies at a cost that grows with the
+    number of lines. Where a band still holds lines of different groups, near
+    copies among these are then searched for without exception. Each
+    comparison is the exact Jaccard similarity.
     """
     bands = store(_bands(lines))
     hubs = bands.rows.groupBy("band").agg(F.min("line_id").alias("hub"), F.max("line_id").alias("other"))
     hubs = hubs.where(F.col("hub") != F.col("other")).select("band", "hub")
-    pairs = store(bands.rows.join(hubs, "band").where(F.col("line_id") != F.col("hub")).select("line_id", "hub").distinct()).rows
+    met = store(bands.rows.join(hubs, "band").where(F.col("line_id") != F.col("hub")).select("band", "line_id", "hub")).rows
     bands.drop()
+    pairs = store(met.select("line_id", "hub").distinct()).rows
     wanted = store(pairs.select("line_id").union(pairs.select("hub")).distinct()).rows
     small = wanted.count() <= BROADCAST_LINES
     texts = lines.select("line_id", "line").join(F.broadcast(wanted) if small else wanted, "line_id", "left_semi")
     texts = store(texts.groupBy("line_id").agg(F.first("line").alias("line"))).rows
-    both = pairs.join(texts, "line_id").join(texts.select(F.col("line_id").alias("hub"), F.col("line").alias("hub_line")), "hub")
-    sets = both.select("line_id", "hub", _shingles("line").alias("a"), _shingles("hub_line").alias("b"))
-    shared = F.size(F.array_intersect("a", "b"))
-    return sets.where(shared >= SIMILARITY * (F.size("a") + F.size("b") - shared)).select("line_id", "hub")
+    groups = connected_components(_verified(pairs, texts), "line_id", "hub").rows
+    rooted = met.join(groups, F.col("line_id") == F.col("node"), "left").select("band", "line_id", F.coalesce("root", "line_id").alias("root"))
+    rooted = store(rooted).rows
+    mixed = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(F.col("low") != F.col("high"))
+    unsettled = rooted.join(mixed, "band", "left_semi").select("line_id", "root").distinct()
+    further = _verified(_candidates(unsettled.join(texts, "line_id")), texts)
+    return groups.select(F.col("node").alias("line_id"), F.col("root").alias("hub")).union(further)
 
 
 def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -52,6 +52,20 @@ def test_lines(spark):
     assert dedup_lines(table.limit(0)).collect() == []
 
 
+def test_near_copies_among_lines_of_one_template(spark):
+    rng = random.Random(14)
+    text = lambda n: "".join(rng.choices("aeioutrnsl ", k=n)).replace(" ", "-")
+    edited = lambda line, at: line[:at] + "X" + line[at + 1 :]
+    template, lines = text(200), []
+    for _ in range(120):
+        line = template + text(40)
+        # A chain: the ends differ more from each other than from the line between them.
+        lines += [line, edited(edited(line, 20), 60), edited(edited(edited(edited(line, 20), 60), 100), 140)]
+    docs = list(enumerate(rng.sample(lines, len(lines))))
+    rows = dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == expected(docs)
+
+
 def test_shards(spark, tmp_path):
     rng = random.Random(13)
     docs = [(i % 50, "x" * rng.randrange(400)) for i in range(900)] + [(5, "same")] * 300 + [(None, None), (7, "y" * 5000)]
