@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 #: Edits allowed per character of an item.
 EDIT_RATE = 0.08
-#: Shorter items are too common as ordinary phrases to tell a leak.
+#: Shorter items are found as exact whole words only: an edit soon makes another question of them.
 LEAST_CHARS = 30
 #: Characters of benchmark text that are searched for together; longer benchmarks take several passes.
 BLOCK_CHARS = 4_000_000
@@ -46,11 +47,17 @@ def edit_distance(pattern: str, text: str) -> tuple[int, int]:
     return best
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` neither begins nor ends inside a word."""
+    inside = lambda at: 0 < at < len(text) and all(unicodedata.category(sign)[0] in "LMN" for sign in text[at - 1 : at + 1])
+    return not inside(start) and not inside(end)
+
+
 class ItemSearch:
     """Searches texts for a block of benchmark items."""
 
     def __init__(self, items: list[tuple[object, str]], rate: float = EDIT_RATE) -> None:
-        self.items = [(key, text, int(len(text) * rate)) for key, text in items]
+        self.items = [(key, text, int(len(text) * rate) if len(text) >= LEAST_CHARS else 0) for key, text in items]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for at, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -74,6 +81,8 @@ class ItemSearch:
             for at, end in places:
                 _, item, budget = self.items[at]
                 start = last + 1 - end
+                if len(item) < LEAST_CHARS and (at in near or not whole_words(text, start, last + 1)):
+                    continue
                 near[at].append([max(start - budget, 0), start + len(item) + budget])
         for at, stretches in near.items():
             key, item, budget = self.items[at]
@@ -95,20 +104,23 @@ def find_items(
 
     Texts are compared in lower case with white space collapsed. An item is
     contained if some passage differs from it by at most ``EDIT_RATE`` edits
-    per character. Returns ``(key, item_id, distance, passage)``, one row per
-    pair and input row. Null and empty texts contain nothing, items of fewer
-    than ``LEAST_CHARS`` characters are not searched for, and repeated items
-    are found repeatedly. Items are sent to the tasks in blocks of bounded
-    size, with one pass over the documents per block.
+    per character; one of fewer than ``LEAST_CHARS`` characters has to stand
+    there exactly, as whole words. Short items that are ordinary phrases are
+    found wherever they are used, so leave out those that tell no leak.
+    Returns ``(key, item_id, distance, passage)``, one row per pair and input
+    row. Null and empty texts contain nothing, null and blank items are in no
+    text, and repeated items are found repeatedly. Items are sent to the
+    tasks in blocks of bounded size, with one pass over the documents per
+    block.
     """
-    wanted = items.select(F.col(item).alias("item"), F.col(item_text).alias("wanted")).where(F.length("wanted") >= LEAST_CHARS)
+    wanted = items.select(F.col(item).alias("item"), F.col(item_text).alias("wanted")).where(F.length("wanted") > 0)
     blocks = (wanted.agg(F.sum(F.length("wanted"))).first()[0] or 0) // BLOCK_CHARS + 1
     item_type = dict(wanted.dtypes)["item"]
     schema = f"`{key}` {dict(docs.dtypes)[key]}, item_id {item_type}, distance int, passage string"
     found = None
     for block in range(blocks):
         rows = wanted.where(F.pmod(F.xxhash64("item", "wanted"), F.lit(blocks)) == block).collect()
-        texts = [(r["item"], t) for r in rows if len(t := normalised(r["wanted"])) >= LEAST_CHARS]
+        texts = [(r["item"], t) for r in rows if (t := normalised(r["wanted"]))]
 
         def search(batches: Iterator[pd.DataFrame], texts: list = texts) -> Iterator[pd.DataFrame]:
             searcher = ItemSearch(texts)

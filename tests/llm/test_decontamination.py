@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from lodestar.llm.decontamination import edit_distance, find_items, without_items
+from lodestar.llm.decontamination import ItemSearch, edit_distance, find_items, without_items
 
 
 def plain_distance(pattern, text):
@@ -24,6 +24,15 @@ def test_edit_distance():
         assert edit_distance(pattern, text) == plain_distance(pattern, text)
 
 
+def test_short_items_are_found_as_whole_words():
+    search = ItemSearch([(1, "who am i?"), (2, "art"), (3, "what is 12 + 30")])
+    found = lambda text: sorted(key for key, *_ in search.matches(text))
+    assert found("so: who am i? an art.") == [1, 2]
+    assert found("start, arty, then art") == [2]
+    assert found("start, arty, arts, what is 12 + 31, what is 12 + 305") == []
+    assert found("what is 12 + 30") == [3]
+
+
 def test_finds_edited_items_only(spark):
     rng = random.Random(6)
     words = lambda n: " ".join("".join(rng.choices("aeioutrnsl", k=rng.randrange(2, 9))) for _ in range(n))
@@ -40,7 +49,7 @@ def test_finds_edited_items_only(spark):
     table = spark.createDataFrame(docs, "doc_id long, text string").withColumn("item_id", F.lit("clash"))
     bench = spark.createDataFrame(items, "item_id long, text string")
     found = sorted((r.doc_id, r.item_id) for r in find_items(table, bench).collect())
-    assert found == [(i, i) for i in range(6)] + [(15, 0), (15, 0)]
+    assert found == [(i, i) for i in range(6)] + [(14, 90), (15, 0), (15, 0)]
     kept = [r.doc_id for r in without_items(table, bench).collect()]
-    assert sorted(kept, key=str) == [10, 11, 12, 13, 14, None]
+    assert sorted(kept, key=str) == [10, 11, 12, 13, None]
     assert find_items(table, bench.limit(0)).collect() == [] == find_items(table.limit(0), bench).collect()
