@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodestar.functions.geo import EARTH_RADIUS_KM, haversine_km
-from lodestar.functions.numbers import text_to_double
+from lodestar.functions.numbers import is_finite, text_to_double
 from lodestar.operators.records import COORDINATES
 
 # Schema of the flat point table.
@@ -39,6 +39,19 @@ def with_distance(
     return df.withColumn(name, haversine_km(_col(lat1), _col(lon1), _col(lat2), _col(lon2), radius_km))
 
 
+def with_place(records: DataFrame, lat: str = "reclat", lon: str = "reclong") -> DataFrame:
+    """The records with a usable place, plus its ``lat`` and ``lon`` as numbers.
+
+    Both texts must read as finite numbers within [-90, 90] and [-180, 180].
+    """
+    # Adding zero turns a negative zero into a plain one.
+    placed = records.withColumns(
+        {"lat": text_to_double(F.col(lat), strict=False) + 0.0, "lon": text_to_double(F.col(lon), strict=False) + 0.0}
+    )
+    usable = is_finite(F.col("lat")) & is_finite(F.col("lon"))
+    return placed.where(usable & F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
+
+
 def record_distances(
     records: DataFrame,
     coordinates: str | Column = COORDINATES,

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import geo, records, text
 from lodestar.operators.closest_pairs import closest_pairs
+from lodestar.operators.fields import find_fields
 from lodestar.plans.tables import corpus_lines, extra_points, impact_feed_files, impact_records, table
 from lodestar.sources import json_records
 from lodestar.storage import materialize
@@ -201,6 +202,26 @@ def clean_records_job(
     return spark.read.parquet(f"{root_folder.rstrip('/')}/clean_records/run={run_id}")
 
 
+def find_fields_job(
+    spark: SparkSession,
+    root: str,
+    output_root: str | None = None,
+    database: str | None = None,
+    step_km: float = 5.0,
+) -> DataFrame:
+    """Group the catalogued records into find fields, chains of places at most ``step_km`` apart.
+
+    Writes ``find_fields``, one row per field of at least two places, and
+    ``field_records``, every record of a field unchanged with the field's
+    ``south_lat`` and ``south_lon``. Returns the fields of this run.
+    """
+    fields, members = find_fields(geo.with_place(impact_records(spark, root)), step_km)
+    outputs = {"find_fields": fields, "field_records": members.drop("lat", "lon")}
+    root_folder, run_id = output_root or default_output_root(spark, "find_fields_job"), new_run_id()
+    publish(spark, outputs, root_folder, run_id, database)
+    return spark.read.parquet(f"{root_folder.rstrip('/')}/find_fields/run={run_id}")
+
+
 def incremental_feed_records(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Read file arrivals as a stream and return the records of each file name's latest arrival.
 
