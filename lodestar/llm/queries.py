@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import decontamination, lines, pieces, quality, ranked, sharding, simhash, suffixes, topk, toxicity, warc
+from lodestar.llm import decontamination, jaccard, lines, pieces, quality, ranked, sharding, simhash, suffixes, topk, toxicity, warc
 from lodestar.llm.labelled import held_out
 from lodestar.plans.tables import table
 from lodestar.storage import materialize, scratch_root
@@ -94,3 +94,8 @@ def shared_passages(spark: SparkSession, root: str) -> DataFrame:
 def documents_for_items(spark: SparkSession, root: str) -> DataFrame:
     """The twenty documents that match each benchmark item best."""
     return ranked.best_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def linked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its number of shingles and its group of documents with mostly equal shingles."""
+    return jaccard.similar_sets(table(spark, root, "documents"))
