@@ -87,7 +87,13 @@ def _regions(sets: DataFrame) -> DataFrame:
     for _ in range(2):
         counts = shared.groupBy("node", "n").agg(F.count(F.lit(1)).alias("shared"))
         shared = met(shared.join(counts.where(F.col("shared") >= needed).select("node"), "node", "left_semi"))
-    return shared.select("pivot", "node", "n").distinct()
+    # What two linked sets share is spread over no more pivots than either has, so the
+    # pivot with most of it holds at least such a part of what is needed.
+    counts = shared.groupBy("pivot", "node", "n").agg(F.count(F.lit(1)).alias("shared"))
+    pivots = F.count(F.lit(1)).over(Window.partitionBy("node"))
+    kept = counts.withColumn("pivots", pivots).where(F.col("shared") * F.col("pivots") >= needed)
+    members = F.count(F.lit(1)).over(Window.partitionBy("pivot"))
+    return kept.select("pivot", "node", "n", members.alias("members")).where(F.col("members") > 1).drop("members")
 
 
 class Overlaps:
