@@ -105,24 +105,35 @@ class Overlaps:
         owner = np.repeat(np.arange(len(sets)), self.sizes)
         self.numbers = np.split(number, np.cumsum(self.sizes)[:-1])
         self.owner = owner[np.argsort(number, kind="stable")]
-        self.bounds = np.concatenate(([0], np.cumsum(np.bincount(number))))
-
-    def alike(self, one: int, percent: int) -> np.ndarray:
-        """Which sets share at least so many hundredths with set ``one``."""
+        held = np.bincount(number)
+        self.bounds = np.concatenate(([0], np.cumsum(held)))
+        self.common = np.bincount(np.repeat(np.arange(len(sets)), self.sizes), held[number] > 1, len(sets)).astype(np.int64)
+
+    def may_be_linked(self, one: int) -> bool:
+        """Whether any other set could be linked to set ``one``, as no two can share what only one set holds."""
+        shared = np.minimum(self.common, self.common[one])
+        possible = 100 * shared >= PERCENT * (self.sizes + self.sizes[one] - shared)
+        possible[one] = False
+        return bool(possible.any())
+
+    def alike(self, one: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sets linked to set ``one``, and those that may be linked to a set which is."""
         low, high = self.bounds[self.numbers[one]], self.bounds[self.numbers[one] + 1]
         counts = high - low
         places = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
         shared = np.bincount(self.owner[places], minlength=len(self.sizes))
-        return np.flatnonzero(100 * shared >= percent * (self.sizes + self.sizes[one] - shared))
+        either = self.sizes + self.sizes[one] - shared
+        return np.flatnonzero(100 * shared >= PERCENT * either), np.flatnonzero(100 * shared >= _REACH * either)
 
 
 def linked(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that connect exactly the sets which similar ones chain together.
 
-    Sets within reach of an earlier pivot belong to its region, and others
-    become pivots. Sets of one region are linked through their pivot. Linked
-    sets of two regions are within two steps of both pivots, so only such
-    boundary sets are compared, and only while their regions are apart.
+    Sets that are linked to an earlier pivot belong to its region, and others
+    become pivots, which are compared with all sets. Linked sets of two
+    regions are each within two steps of the other's pivot, so besides the
+    pivots only such boundary sets are compared, once each and only while
+    their regions are apart.
     """
     overlaps, links = Overlaps(sets), []
     region, root, near = np.full(len(sets), -1), list(range(len(sets))), {}
@@ -132,30 +143,25 @@ def linked(sets: list[np.ndarray]) -> list[tuple[int, int]]:
             root[one] = one = root[root[one]]
         return one
 
-    def link(one: int, other: int) -> None:
-        if (a := top(one)) != (b := top(other)):
-            root[b] = a
-            links.append((one, other))
+    def link(one: int, others: np.ndarray) -> None:
+        for other in others.tolist():
+            if (a := top(one)) != (b := top(other)):
+                root[b] = a
+                links.append((one, other))
 
+    compared = np.zeros(len(sets), bool)
     for pivot in range(len(sets)):
         if region[pivot] < 0:
-            near[pivot] = overlaps.alike(pivot, _REACH)
-            close = overlaps.alike(pivot, PERCENT)
-            region[close[region[close] < 0]] = pivot
-            for other in close.tolist():
-                link(pivot, other)
+            compared[pivot] = True
+            if overlaps.may_be_linked(pivot):
+                close, near[pivot] = overlaps.alike(pivot)
+                region[close[region[close] < 0]] = pivot
+                link(pivot, close)
     for pivot, reached in near.items():
-        for other in np.unique(region[reached]).tolist():
-            if other <= pivot or top(other) == top(pivot):
-                continue
-            theirs = reached[region[reached] == other]
-            ours = near[other][region[near[other]] == pivot]
-            few, many = (ours, theirs) if len(ours) < len(theirs) else (theirs, ours)
-            for one in few.tolist():
-                met = np.intersect1d(overlaps.alike(one, PERCENT), many, assume_unique=True)
-                if len(met):
-                    link(one, int(met[0]))
-                    break
+        for one in reached[~compared[reached] & (region[reached] != pivot)].tolist():
+            if top(one) != top(pivot):
+                link(one, overlaps.alike(one)[0])
+                compared[one] = True
     return links
 
 
