@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from lodestar.operators import geo, records, text
 from lodestar.operators.closest_pairs import closest_pairs
 from lodestar.operators.fields import find_fields
-from lodestar.plans.tables import corpus_lines, extra_points, impact_feed_files, impact_records, table
+from lodestar.plans.tables import corpus_lines, extra_points, impact_feed_files, impact_records, table_stream
 from lodestar.sources import json_records
 from lodestar.storage import materialize
 from lodestar.streaming import feed as stream_feed
+from lodestar.streaming import words as stream_words
 
 
 def new_run_id() -> str:
@@ -231,13 +232,21 @@ def incremental_feed_records(spark: SparkSession, root: str, output_root: str |
     the stream starts afresh in a new folder.
     """
     folder = output_root or f"{default_output_root(spark, 'incremental_feed_records')}/{new_run_id()}"
-    # The pattern matches the table alone, be it one file or a folder of files.
-    arrivals = spark.readStream.schema(table(spark, root, "impact_feed_arrivals").schema).parquet(
-        f"{root.rstrip('/')}/impact_feed_arrivals[.]parquet"
-    )
-    checked = stream_feed.checked_arrivals(arrivals)
+    checked = stream_feed.checked_arrivals(table_stream(spark, root, "impact_feed_arrivals"))
     stored = f"{folder.rstrip('/')}/arrivals"
     stream_feed.start_to_parquet(
         checked, stored, f"{folder.rstrip('/')}/progress", available_now=True, partition_by=("valid",)
     ).awaitTermination()
     return stream_feed.current_records(spark.read.schema(checked.schema).parquet(stored))
+
+
+def incremental_word_counts(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Read the corpus lines as a stream and return how often each word occurs: ``word, count``.
+
+    A line that is delivered again counts once. A later call with the same
+    ``output_root`` counts only what has arrived since; without one, the
+    stream starts afresh in a new folder.
+    """
+    folder = output_root or f"{default_output_root(spark, 'incremental_word_counts')}/{new_run_id()}"
+    stream_words.start_word_counts(table_stream(spark, root, "corpus_lines"), folder, available_now=True).awaitTermination()
+    return stream_words.current_counts(spark, folder)

@@ -11,6 +11,12 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table ``name`` as a stream of the files it gains."""
+    # The pattern matches the table alone, be it one file or a folder of files.
+    return spark.readStream.schema(table(spark, root, name).schema).parquet(f"{root.rstrip('/')}/{name}[.]parquet")
+
+
 def corpus_lines(spark: SparkSession, root: str) -> DataFrame:
     """The corpus as one ``line`` per row, every row counted (repeats included)."""
     return table(spark, root, "corpus_lines").select("line")

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +50,26 @@ PARSED_COLUMNS = ("file_name", *TEXT_FIELDS, "geo_type", "coordinates")
 # Strict JSON: no single-quoted strings and no NaN or Infinity literals.
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A number as the value of a text field. Quotes within JSON strings are escaped, so this matches no part of one.
+_NUMBER_AS_TEXT = (
+    '("(?:' + "|".join((*TEXT_FIELDS, "type")) + ')"[ \t\r\n]*:[ \t\r\n]*)'
+    "(-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\r\n,}])"
+)
+
+
+def with_literal_numbers(json: Column) -> Column:
+    """The JSON text with the numbers of text fields in quotes.
+
+    Spark's parser would write ``1.50`` as ``1.5`` and cut long numbers; as
+    strings they keep every digit.
+    """
+    return F.regexp_replace(json, _NUMBER_AS_TEXT, '$1"$2"')
+
+
+def parsed_record(json: Column) -> Column:
+    """One record object as a struct of the declared schema."""
+    return F.from_json(with_literal_numbers(json), RECORD_SCHEMA, JSON_OPTIONS)
+
 
 def checked_bodies(deliveries: DataFrame, body: str = "body") -> DataFrame:
     """``deliveries`` plus ``records`` (the parsed elements) and ``valid`` (boolean).
@@ -69,7 +89,7 @@ def checked_bodies(deliveries: DataFrame, body: str = "body") -> DataFrame:
     wrapped = F.when(
         sealed,
         F.from_json(
-            F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.ArrayType(RECORD_SCHEMA)), JSON_OPTIONS
+            F.concat(F.lit("["), with_literal_numbers(text), F.lit("]")), T.ArrayType(T.ArrayType(RECORD_SCHEMA)), JSON_OPTIONS
         ),
     )
     bound = deliveries.select("*", F.explode_outer(F.array(wrapped)).alias("_wrapped"))
@@ -118,8 +138,12 @@ def flatten_records(checked: DataFrame, file_name: str = "file_name", keep: tupl
     rows = checked.select(
         F.col(file_name).alias("file_name"), *keep, F.explode_outer("records").alias("r")
     ).where(F.col("r").isNotNull())
+    return flatten_elements(rows, ("file_name", *keep))
+
+
+def flatten_elements(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The columns to ``keep`` and the fields of each parsed record ``r``."""
     return rows.select(
-        "file_name",
         *keep,
         *[F.col(f"r.{name}").alias(name) for name in TEXT_FIELDS],
         F.col("r.geolocation.type").alias("geo_type"),

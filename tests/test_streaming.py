@@ -6,7 +6,7 @@ import json
 
 from lodestar.plans import jobs
 from lodestar.sources.json_records import parse_feed, read_record_files
-from lodestar.streaming import feed
+from lodestar.streaming import feed, words
 from tests.compare import assert_same_bag
 
 # Made-up delivery bodies.
@@ -69,3 +69,17 @@ def test_incremental_feed_records_equal_the_batch_reader(spark, data_root):
     assert streamed.columns == ["file_name", "arrival_id", *batch.columns[1:]]
     assert batch.count() > 0
     assert_same_bag(streamed.drop("arrival_id").collect(), batch.collect())
+
+
+def test_word_counts_after_late_files_and_a_restart(spark, tmp_path):
+    """Totals equal those of the distinct lines, however the deliveries are cut and when they come."""
+    lines = [("a.txt", 1, "One two, two"), ("a.txt", 2, "three"), ("a.txt", 2, "three!"), ("b.txt", 1, "One two, two"), ("b.txt", 2, None)]
+    deliveries = [lines[:2], lines[1:4], lines, [("c.txt", 7, "late two")]]
+    schema, landing = "source string, line_no long, line string", str(tmp_path / "lines")
+    for number, delivery in enumerate(deliveries):
+        spark.createDataFrame(delivery, schema).write.mode("append").parquet(landing)
+        if number != 1:
+            arriving = spark.readStream.schema(schema).parquet(landing)
+            words.start_word_counts(arriving, str(tmp_path / "counts"), available_now=True).awaitTermination(120)
+    got = {r.word: r["count"] for r in words.current_counts(spark, str(tmp_path / "counts")).collect()}
+    assert got == {"one": 2, "two": 5, "three": 2, "late": 1}
