@@ -24,7 +24,7 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``(at, line_no, line, line_id)`` of every line that isn't blank; ``at`` tells documents apart."""
     at = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")).alias("at")
     rows = docs.where(F.col(key).isNotNull()).select(at, F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    return rows.where(F.trim("line") != "").withColumn("line_id", F.xxhash64("line"))
+    return rows.where(F.col("line").rlike("[^ \\t\\x0B\\f\\r]")).withColumn("line_id", F.xxhash64("line"))
 
 
 def _shingle(units: Column, at: Column) -> Column:
@@ -35,7 +35,8 @@ def _bands(lines: DataFrame) -> DataFrame:
     """``(band, line_id)``: the keys under which similar lines meet.
 
     Each signature value is the shingle hash that is smallest after flipping
-    a fixed set of its bits, so one hash per shingle serves all values. The
+    a fixed set of its bits, so one hash per shingle serves all values. A band
+    takes its values from distant sets, as neighbouring ones often agree. The
     values are found by an aggregation that finishes inside the task for
     every line, before anything is shuffled.
     """
@@ -50,7 +51,7 @@ def _bands(lines: DataFrame) -> DataFrame:
     masks = [int((k + 0.5) * (1 << 32) / count) ^ (k * 0x2C1B3C6D & 0x00FFFFFF) for k in range(count)]
     signed = [m - (1 << 32) if m >> 31 else m for m in masks]
     signature = shingles.groupBy("line_id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(signed)])
-    band = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
+    band = [F.xxhash64(F.lit(b), *[f"m{r * BANDS + b}" for r in range(ROWS)]) for b in range(BANDS)]
     return signature.select("line_id", F.explode(F.array(*band)).alias("band"))
 
 
@@ -81,9 +82,11 @@ def _candidates(lines: DataFrame) -> DataFrame:
     shingles of every line in one common order, near copies share some of
     their first few: so many that they can still be near copies if all later
     ones are equal. Rare shingles come first, so lines that only have a
-    common template alike seldom become a pair.
+    common template alike seldom become a pair. The smaller of two near copies
+    lacks so little of the larger that a shorter beginning of it suffices.
     """
-    sets = store(lines.select("line_id", "root", _shingles("line").alias("set"))).rows
+    stored = store(lines.select("line_id", "root", _shingles("line").alias("set")))
+    sets = stored.rows
     counter = lambda shingle: F.pmod(shingle, F.lit(COUNTERS)).cast("int")
     counts = [0] * COUNTERS
     for at, n in sets.select(F.explode("set").alias("shingle")).groupBy(counter(F.col("shingle"))).count().collect():
@@ -91,20 +94,26 @@ def _candidates(lines: DataFrame) -> DataFrame:
     known = lines.sparkSession.createDataFrame([(counts,)], "counts array<long>")
     ordered = F.sort_array(F.transform("set", lambda s: F.struct(F.get("counts", counter(s)).alias("n"), s.alias("shingle"))))
     size = F.size("set")
-    later = F.greatest(F.floor(size * SIMILARITY) - 1, F.lit(0)).cast("int")
-    first = F.explode(F.slice(ordered, F.lit(1), size - later)).alias("entry")
-    rows = sets.crossJoin(F.broadcast(known)).select("line_id", "root", size.alias("size"), later.alias("later"), first)
-    rows = store(rows.select("line_id", "root", "size", "later", "entry.shingle")).rows
+    # So many of the last shingles can be left out of a beginning that a larger or a smaller near copy has to meet.
+    spare = lambda least: F.greatest(F.ceil(size * least - 1e-9) - 1, F.lit(0)).cast("int")
+    rest, later = spare(SIMILARITY), spare(2 * SIMILARITY / (1 + SIMILARITY))
+    entry = F.posexplode(F.slice(ordered, F.lit(1), size - rest)).alias("at", "entry")
+    rows = sets.crossJoin(F.broadcast(known)).select("line_id", "root", size.alias("size"), rest.alias("rest"), later.alias("later"), entry)
+    rows = store(rows.select("line_id", "root", "size", "rest", "later", (F.col("at") < F.col("size") - F.col("later")).alias("short"), "entry.shingle"))
+    stored.drop()
     # Lines of the most frequent root are paired with the others only, so a large group costs no more than its lines.
-    roots = rows.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
+    roots = rows.rows.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
     main = roots.agg(F.max(F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("roots")).where(F.col("roots") > 1)
-    shared = store(rows.join(main.select("shingle", F.col("main.root").alias("main")), "shingle")).rows
-    a, b = shared.where(F.col("root") != F.col("main")).alias("a"), shared.alias("b")
-    once = (F.col("b.root") == F.col("b.main")) | (F.col("a.line_id") < F.col("b.line_id"))
+    main = main.select("shingle", F.col("main.root").alias("main"))
+    shared = store(rows.rows.join(main, "shingle").withColumn("apart", F.col("root") != F.col("main")).drop("main"))
+    rows.drop()
+    a, b = shared.rows.where("short").alias("a"), shared.rows.alias("b")
+    smaller = F.struct("a.size", "a.line_id") < F.struct("b.size", "b.line_id")
     sizes = F.col("a.size") + F.col("b.size")
-    met = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root")) & once & _alike(F.least("a.size", "b.size"), sizes)
-    pairs = a.join(b, met).groupBy(F.least("a.line_id", "b.line_id").alias("line_id"), F.greatest("a.line_id", "b.line_id").alias("hub"))
-    most = pairs.agg((F.count(F.lit(1)) + F.max(F.greatest("a.later", "b.later"))).alias("most"), F.max(sizes).alias("sizes"))
+    met = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root")) & smaller & _alike(F.col("a.size"), sizes)
+    both = [F.col("a.line_id").alias("line_id"), F.col("b.line_id").alias("hub"), F.greatest("a.later", "b.rest").alias("later"), sizes.alias("sizes")]
+    pairs = a.where("apart").join(b, met).select(*both).union(a.where("not apart").join(b.where("apart"), met).select(*both))
+    most = pairs.groupBy("line_id", "hub").agg((F.count(F.lit(1)) + F.max("later")).alias("most"), F.max("sizes").alias("sizes"))
     return most.where(_alike(F.col("most"), F.col("sizes"))).select("line_id", "hub")
 
 

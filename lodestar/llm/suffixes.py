@@ -58,7 +58,8 @@ def segments(texts: list[bytes]) -> pd.DataFrame:
     bounds = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
     inside = np.ones(len(chosen) + LENGTH, bool)
     for back in range(1, LENGTH):
-        inside[np.maximum(bounds[1:-1] - back, 0)] = False
+        last = bounds[1:-1] - back
+        inside[last[last >= 0]] = False
     valid = np.flatnonzero(inside[: len(chosen)])
     if not len(valid):
         return segments([])

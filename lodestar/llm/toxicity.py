@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.labelled import for_fitting, labelled_sample, sigmoid
+from lodestar.llm.labelled import labelled_sample, sigmoid
 from lodestar.llm.words import hash_of, slices, tokens
 from lodestar.storage import store
 
@@ -109,11 +109,11 @@ def _grow(x: np.ndarray, slope: np.ndarray, curve: np.ndarray, limits: list[np.n
 
 
 def _isotonic(raw: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rising steps ``(raw, probability)`` closest to the labels: neighbours that fall are pooled."""
-    order = np.argsort(raw, kind="stable")
+    """Rising steps ``(raw, probability)`` closest to the labels: equal scores are pooled, and neighbours that fall."""
+    values, place = np.unique(raw, return_inverse=True)
     pools: list[list[float]] = []
-    for value, label in zip(raw[order], labels[order], strict=True):
-        pools.append([label, 1.0, value, value])
+    for value, total, count in zip(values, np.bincount(place, labels), np.bincount(place), strict=True):
+        pools.append([total, count, value, value])
         while len(pools) > 1 and pools[-2][0] / pools[-2][1] >= pools[-1][0] / pools[-1][1]:
             total, count, _, high = pools.pop()
             pools[-1] = [pools[-1][0] + total, pools[-1][1] + count, pools[-1][2], high]
@@ -170,22 +170,25 @@ def _lexicon(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Learn the lexicon and the trees from a bounded sample of labelled documents.
 
-    The trees are fitted on four fifths of the sample and calibrated on the
-    rest. Without any labelled rows every document scores zero.
+    The lexicon and the trees are fitted on four fifths of the sample and
+    calibrated on the rest. Without any labelled rows every document scores zero.
     """
     sample = store(labelled_sample(docs, labels, label, key, text))
-    words, weights = _lexicon(sample.rows)
+    # Calibration rows are new to the lexicon too, as scored documents are.
+    few = sample.rows.count() < 50
+    fits = F.lit(few) | (F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(5)) > 0)
+    words, weights = _lexicon(sample.rows.where(fits))
 
     @F.pandas_udf("array<double>")
     def measured(texts: pd.Series) -> pd.Series:
         return pd.Series(list(features(texts.tolist(), words, weights)))
 
-    rows = sample.rows.select(key, "label", measured("text").alias("x")).toPandas().sort_values(key)
+    rows = sample.rows.select(key, "label", fits.alias("fits"), measured("text").alias("x")).toPandas().sort_values(key)
     sample.drop()
     if rows.empty:
         return ToxicityModel(words, weights, [], 0.0, (np.zeros(1), np.zeros(1)))
     x, y = np.stack(rows["x"]), rows["label"].to_numpy(np.float64)
-    fitting = for_fitting(len(x)) | (len(x) < 50)
+    fitting = rows["fits"].to_numpy(bool)
     fitted, truth = x[fitting], y[fitting]
     limits = [np.unique(np.quantile(c, np.linspace(0, 1, _BINS + 1)[:-1])) for c in fitted.T]
     bins = np.stack([np.searchsorted(edges, c) for edges, c in zip(limits, fitted.T, strict=True)], axis=1)

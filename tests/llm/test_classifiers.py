@@ -3,6 +3,8 @@
 import random
 import zlib
 
+import numpy as np
+
 from lodestar.llm import quality, toxicity
 
 
@@ -29,3 +31,12 @@ def test_held_out_accuracy(spark):
         assert len(held) > 100 and sum(a == b for a, b in held) >= 0.95 * len(held)
         empty = module.fit(table, marks.limit(0))
         assert len(set(empty.scores(["a", "", None]))) == 1
+
+
+def test_calibration_ignores_the_order_of_equal_scores():
+    labels = np.zeros(100)
+    for toxic in (0, 99):
+        labels[:] = 0
+        labels[toxic] = 1
+        raw, probability = toxicity._isotonic(np.full(100, 0.3), labels)
+        assert np.interp(0.3, raw, probability) == 0.01

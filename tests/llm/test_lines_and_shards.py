@@ -82,3 +82,10 @@ def test_shards(spark, tmp_path):
     write_shards(assign_shards(table, limit=100000), f"{tmp_path}/out")
     assert spark.read.parquet(f"{tmp_path}/out").count() == len(docs)
     assert assign_shards(table.limit(0)).collect() == []
+
+
+def test_blank_lines_of_any_kind_stay(spark):
+    text = "first line of some text here\r\n\r\n \t\nlast line"
+    docs = spark.createDataFrame([(1, text), (2, text.replace("last", "other"))], "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in dedup_lines(docs).collect()}
+    assert kept == {1: text, 2: "\r\n \t\nother line"}

@@ -53,3 +53,10 @@ def test_levels_grow_geometrically():
         for v in batch.tolist():
             seen.setdefault(v, owner)
         assert len(index.levels) < 9
+
+
+def test_an_empty_text_before_others(spark):
+    """The first 50-byte string after an empty text counts like any other."""
+    line = "".join(random.Random(5).choices("aeioutrnsl", k=200))
+    rows = spark.createDataFrame([(1, ""), (2, line), (3, line)], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: bytes(r.kept) for r in remove_repeats(rows).collect()} == {1: b"", 2: line.encode(), 3: b""}
