@@ -21,7 +21,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.operators import geo, records, text
+from lodestar.functions.numbers import text_to_double
+from lodestar.operators import geo, quantiles, records, text
 from lodestar.operators.closest_pairs import closest_pairs
 from lodestar.operators.fields import find_fields
 from lodestar.plans.tables import corpus_lines, extra_points, impact_feed_files, impact_records, table_stream
@@ -223,6 +224,28 @@ def find_fields_job(
     return spark.read.parquet(f"{root_folder.rstrip('/')}/find_fields/run={run_id}")
 
 
+def class_mass_quantiles_job(
+    spark: SparkSession, root: str, output_root: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Follow the masses of each class month by month: ``recclass, month, n_masses, q10, q50, q90``.
+
+    A record belongs to the month (UTC) in which its file's latest delivery was
+    received. Writes ``class_mass_summaries``, one small summary per class
+    and month. The quantiles, over all masses up to the end of the month,
+    are derived from that table alone.
+    """
+    checked = json_records.checked_bodies(json_records.latest_deliveries(impact_feed_files(spark, root)))
+    rows = json_records.flatten_records(checked, keep=("received_at",))
+    # Timestamps are shown in the session's time zone, so the month is taken after a shift to UTC.
+    month = F.date_format(F.to_utc_timestamp("received_at", F.current_timezone()), "yyyy-MM")
+    summaries = quantiles.summarize(rows, "recclass", month, text_to_double(F.col("mass"), strict=False))
+    root_folder, run_id = output_root or default_output_root(spark, "class_mass_quantiles_job"), new_run_id()
+    publish(spark, {"class_mass_summaries": summaries}, root_folder, run_id, database)
+    stored = spark.read.parquet(f"{root_folder.rstrip('/')}/class_mass_summaries/run={run_id}")
+    found = quantiles.quantiles_to_date(stored, "recclass", {"q10": 0.1, "q50": 0.5, "q90": 0.9})
+    return found.withColumnsRenamed({"period": "month", "n": "n_masses"})
+
+
 def incremental_feed_records(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Read file arrivals as a stream and return the records of each file name's latest arrival.
 
