@@ -71,8 +71,9 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with the shard it is filed in."""
-    return sharding.assign_shards(table(spark, root, "documents"))
+    """Every document as the shard files give it back, with the shard it is filed in."""
+    shards = sharding.assign_shards(table(spark, root, "documents"))
+    return sharding.write_shards(shards, f"{scratch_root(spark)}/shards-{uuid.uuid4().hex}")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

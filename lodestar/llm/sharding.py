@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.storage import store
@@ -50,23 +50,47 @@ def directory(sizes: DataFrame, limit: int = SHARD_BYTES) -> tuple[DataFrame, in
     return chosen.select("cell", "e.shard", "e.depth", "e.shard_bytes"), bits
 
 
+def _spread_copies(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``docs`` with a ``_hash`` of key and text, in which rows that repeat both differ by their number.
+
+    Copies are counted per part of the input and numbered within each part,
+    so no task ever holds all copies of a row. Which copy gets which number
+    changes nothing, as they are equal in key and text.
+    """
+    hashed = docs.select("*", F.xxhash64(key, text).alias("_hash"), F.spark_partition_id().alias("_part"))
+    rows = store(hashed.withColumn("_row", F.monotonically_increasing_id())).rows
+    counts = rows.groupBy("_hash", "_part").agg(F.count(F.lit(1)).alias("n"))
+    same, earlier = Window.partitionBy("_hash"), Window.partitionBy("_hash").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select("_hash", "_part", F.sum("n").over(same).alias("copies"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("_hash", "_part").orderBy("_row"))
+    numbers = rows.select("_hash", "_part", "_row").join(counts.where("copies > 1").drop("copies"), ["_hash", "_part"])
+    numbers = store(numbers.select("_row", (F.col("before") + within).alias("_copy")).where("_copy > 1")).rows
+    spread = F.when(F.col("_copy").isNotNull(), F.xxhash64("_hash", "_copy")).otherwise(F.col("_hash"))
+    return rows.join(numbers, "_row", "left").withColumn("_hash", spread).drop("_row", "_part", "_copy")
+
+
 def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Add to every document its ``shard``, the hash bits it is filed under after a ``b``, and ``shard_bytes``.
 
     A shard holds at most ``limit`` bytes of text, unless a single document
-    is larger. The hash covers the key and the document's number in the
-    stored table, so repeated keys and repeated rows spread like any others.
-    Null keys and null texts are filed too, the latter with no bytes. Columns
-    named like the new ones are replaced.
+    is larger. A document's shard follows from the keys and texts of the
+    table alone, not from the order or the partitions of its rows. Rows that
+    repeat a key and text spread over the shards like any others. Null keys
+    and null texts are filed too, the latter with no bytes; an empty table
+    has no shards. Columns named like the new ones are replaced.
     """
     plain = docs.drop("shard", "shard_bytes")
-    filed = store(plain.withColumn("_hash", F.xxhash64(key, F.monotonically_increasing_id()))).rows
+    filed = _spread_copies(plain, key, text)
     sizes = filed.select(F.col("_hash").alias("hash"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes"))
     entries, bits = directory(sizes, limit)
     cell = F.call_function("shiftrightunsigned", F.col("_hash"), F.lit(64 - bits))
     return filed.withColumn("_cell", cell).join(entries, F.col("_cell") == F.col("cell")).select(*plain.columns, "shard", "shard_bytes")
 
 
-def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write every shard as one Parquet file, in a folder named after its hash bits."""
+def write_shards(assigned: DataFrame, folder: str) -> DataFrame:
+    """Write every shard as one Parquet file, in a folder named after its hash bits, and read the files back.
+
+    ``folder`` must be new. Columns and rows are those of ``assigned``.
+    """
     assigned.repartition("shard").write.partitionBy("shard").mode("errorifexists").parquet(folder)
+    return assigned.sparkSession.read.schema(assigned.schema).parquet(folder).select(assigned.columns)

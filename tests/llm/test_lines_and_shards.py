@@ -1,6 +1,7 @@
 """Line removal against comparing all lines, and the sizes of shards."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -79,9 +80,24 @@ def test_shards(spark, tmp_path):
     assert all(sum(sizes) <= 3000 or len(sizes) == 1 for sizes in held.values())
     assert not any(a != b and b.startswith(a) for a in held for b in held)
     assert len({r.shard for r in assign_shards(table, limit=1 << 30).collect()}) == 1
-    write_shards(assign_shards(table, limit=100000), f"{tmp_path}/out")
-    assert spark.read.parquet(f"{tmp_path}/out").count() == len(docs)
-    assert assign_shards(table.limit(0)).collect() == []
+    empty = assign_shards(table.limit(0))
+    assert empty.collect() == [] and write_shards(empty, f"{tmp_path}/none").collect() == []
+
+
+def test_shard_files(spark, tmp_path):
+    rng = random.Random(15)
+    docs = [(i, "x" * rng.randrange(400)) for i in range(500)] + [(5, "same")] * 200 + [(None, None)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    back = write_shards(assign_shards(table, limit=3000), f"{tmp_path}/out")
+    rows = [tuple(r) for r in back.collect()]
+    assert Counter(r[:2] for r in rows) == Counter(docs)
+    files = Counter()
+    for text, file in back.select("text", F.input_file_name()).collect():
+        files[file] += len(text or "")
+    assert max(files.values()) <= 3000 and len(files) == len({r[2] for r in rows})
+    # The same documents in another order and other partitions are filed alike.
+    shuffled = spark.createDataFrame(rng.sample(docs, len(docs)), table.schema).repartition(5)
+    assert Counter(map(tuple, assign_shards(shuffled, limit=3000).collect())) == Counter(rows)
 
 
 def test_blank_lines_of_any_kind_stay(spark):
