@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.numbers import text_to_double
-from lodestar.operators import geo, quantiles, records, text
+from lodestar.operators import geo, phrases, quantiles, records, text
 from lodestar.operators.closest_pairs import closest_pairs
 from lodestar.operators.fields import find_fields
-from lodestar.plans.tables import corpus_lines, extra_points, impact_feed_files, impact_records, table_stream
+from lodestar.operators.history import record_history
+from lodestar.plans.tables import corpus_lines, extra_points, impact_feed_files, impact_records, table, table_stream
 from lodestar.sources import json_records
 from lodestar.storage import materialize
 from lodestar.streaming import feed as stream_feed
@@ -246,6 +247,36 @@ def class_mass_quantiles_job(
     return found.withColumnsRenamed({"period": "month", "n": "n_masses"})
 
 
+def record_history_job(
+    spark: SparkSession, root: str, output_root: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Keep every version of the records in files that land again, with the time it held.
+
+    Writes ``record_history``, from which the records of any past moment can
+    be restored: those with ``valid_from`` up to it and ``valid_to`` after
+    it or null. Returns the history of this run.
+    """
+    history = record_history(table(spark, root, "impact_feed_arrivals"))
+    root_folder, run_id = output_root or default_output_root(spark, "record_history_job"), new_run_id()
+    publish(spark, {"record_history": history}, root_folder, run_id, database)
+    return spark.read.parquet(f"{root_folder.rstrip('/')}/record_history/run={run_id}")
+
+
+def phrase_search_job(
+    spark: SparkSession, root: str, wanted: DataFrame, output_root: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Index where every word of the corpus stands, and find all occurrences of the ``wanted`` phrases.
+
+    ``wanted`` has one column, ``phrase``: cleaned words joined by one space.
+    Writes ``word_index``, which later searches can read without the corpus.
+    Returns ``phrase, n_occurrences, n_lines, n_files``.
+    """
+    root_folder, run_id = output_root or default_output_root(spark, "phrase_search_job"), new_run_id()
+    publish(spark, {"word_index": phrases.word_index(table(spark, root, "corpus_lines"))}, root_folder, run_id, database)
+    index = spark.read.parquet(f"{root_folder.rstrip('/')}/word_index/run={run_id}")
+    return phrases.find_phrases(index, wanted)
+
+
 def incremental_feed_records(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Read file arrivals as a stream and return the records of each file name's latest arrival.
 
