@@ -92,5 +92,6 @@ def write_shards(assigned: DataFrame, folder: str) -> DataFrame:
 
     ``folder`` must be new. Columns and rows are those of ``assigned``.
     """
-    assigned.repartition("shard").write.partitionBy("shard").mode("errorifexists").parquet(folder)
+    writer = assigned.repartition("shard").write.partitionBy("shard").option("compression", "zstd")
+    writer.mode("errorifexists").parquet(folder)
     return assigned.sparkSession.read.schema(assigned.schema).parquet(folder).select(assigned.columns)
