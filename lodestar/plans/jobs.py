@@ -26,6 +26,7 @@ from lodestar.operators import geo, phrases, quantiles, records, text
 from lodestar.operators.closest_pairs import closest_pairs
 from lodestar.operators.fields import find_fields
 from lodestar.operators.history import record_history
+from lodestar.operators.matching import match_records
 from lodestar.plans.tables import corpus_lines, extra_points, impact_feed_files, impact_records, table, table_stream
 from lodestar.sources import json_records
 from lodestar.storage import materialize
@@ -277,6 +278,21 @@ def phrase_search_job(
     return phrases.find_phrases(index, wanted)
 
 
+def match_catalogues_job(
+    spark: SparkSession, root: str, catalogue: DataFrame, output_root: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Find which records of a second ``catalogue`` are catalogued impacts: ``new_id, match_id, probability``.
+
+    See :func:`lodestar.operators.matching.match_records` for the columns of
+    ``catalogue``. Catalogued records without an id or a usable place take no
+    part. Writes ``catalogue_matches`` and returns those of this run.
+    """
+    known = geo.with_place(impact_records(spark, root).where(F.col("id").isNotNull()))
+    root_folder, run_id = output_root or default_output_root(spark, "match_catalogues_job"), new_run_id()
+    publish(spark, {"catalogue_matches": match_records(catalogue, known)}, root_folder, run_id, database)
+    return spark.read.parquet(f"{root_folder.rstrip('/')}/catalogue_matches/run={run_id}")
+
+
 def incremental_feed_records(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Read file arrivals as a stream and return the records of each file name's latest arrival.
 
