@@ -7,9 +7,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Most candidates and most queries that meet in one task at a time.
+#: Most candidates and most queries that meet in one task. Every candidate is sent once for each block of queries.
 CANDIDATE_BLOCK = 8192
-QUERY_BLOCK = 1024
+QUERY_BLOCK = 16384
+#: Queries whose first scores are computed together.
+_AT_ONCE = 1024
 #: Dimensions added to the scores between two rounds of pruning.
 DIMENSION_BLOCK = 16
 _EXACT = float(1 << 53)
@@ -47,11 +49,12 @@ def block_top_k(queries: np.ndarray, vectors: np.ndarray, same: np.ndarray, ids:
         return [np.sqrt(squares[s + DIMENSION_BLOCK :].sum(axis=0)) for s in starts]
 
     mass, query_mass = left(columns), left(wanted.T)
-    first = wanted[:, :DIMENSION_BLOCK] @ columns[:DIMENSION_BLOCK]
     found = []
     for row, query in enumerate(wanted):
+        if row % _AT_ONCE == 0:
+            first = wanted[row : row + _AT_ONCE, :DIMENSION_BLOCK] @ columns[:DIMENSION_BLOCK]
         alive = np.flatnonzero(ids != same[row])
-        scores = first[row, alive]
+        scores = first[row % _AT_ONCE, alive]
         for block, start in enumerate(starts):
             if block:
                 rows = slice(start, start + DIMENSION_BLOCK)
