@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.components import connected_components
@@ -16,8 +16,10 @@ SIMILARITY = 0.8
 ROWS, BANDS = 3, 6
 #: Keys of at most this many lines (8 bytes each) are broadcast; more are joined by a shuffle.
 BROADCAST_LINES = 4_000_000
-#: Counters that tell common shingles from rare ones; several shingles may share one.
-COUNTERS = 1 << 16
+#: How often lines that are still apart are compared with another one of their band before all are searched.
+TURNS = 2
+#: Words of 64 bits in the sketch of a line's shingles; a power of two.
+SKETCH = 4
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -75,8 +77,29 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return sets.where(_alike(F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b"))).select("line_id", "hub")
 
 
+def _common(lines: DataFrame) -> DataFrame:
+    """Every line with its ``common`` shingles, those that lines of other roots have too, rarest first.
+
+    ``size`` counts all shingles of the line and ``own`` the others. ``sketch``
+    holds a few bits, each of which says whether an odd number of common
+    shingles fall to it. Two sets differ in at least as many shingles as
+    their sketches differ in bits.
+    """
+    rows = lines.select("line_id", "root", _shingles("line").alias("set"))
+    rows = rows.select("line_id", "root", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    same = Window.partitionBy("shingle")
+    rows = rows.select("*", F.count(F.lit(1)).over(same).alias("n"), F.min("root").over(same).alias("low"), F.max("root").over(same).alias("high"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("shingle").bitwiseAND(63).cast("int"))
+    part = F.shiftright("shingle", 6).bitwiseAND(SKETCH - 1)
+    sketch = F.array(*[F.bit_xor(F.when(part == k, bit).otherwise(F.lit(0).cast("long"))) for k in range(SKETCH)])
+    found = rows.where(F.col("low") != F.col("high")).groupBy("line_id", "root", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"), sketch.alias("sketch")
+    )
+    return found.withColumn("own", F.col("size") - F.size("common"))
+
+
 def _candidates(lines: DataFrame) -> DataFrame:
-    """Pairs ``(line_id, hub)`` of lines with different roots, among them all that are near copies.
+    """Pairs ``(line_id, hub, unlike)`` of lines with different roots, among them all that are near copies.
 
     ``lines`` has the columns ``line_id``, ``line`` and ``root``. With the
     shingles of every line in one common order, near copies share some of
@@ -84,23 +107,25 @@ def _candidates(lines: DataFrame) -> DataFrame:
     ones are equal. Rare shingles come first, so lines that only have a
     common template alike seldom become a pair. The smaller of two near copies
     lacks so little of the larger that a shorter beginning of it suffices.
+
+    Lines that share several shingles in a row meet at the first of these
+    only. They become a pair if neither the shingles before that one nor the
+    least number of shingles in which they differ rules out near copies;
+    ``unlike`` is this number's share in all their shingles.
     """
-    stored = store(lines.select("line_id", "root", _shingles("line").alias("set")))
-    sets = stored.rows
-    counter = lambda shingle: F.pmod(shingle, F.lit(COUNTERS)).cast("int")
-    counts = [0] * COUNTERS
-    for at, n in sets.select(F.explode("set").alias("shingle")).groupBy(counter(F.col("shingle"))).count().collect():
-        counts[at] = n
-    known = lines.sparkSession.createDataFrame([(counts,)], "counts array<long>")
-    ordered = F.sort_array(F.transform("set", lambda s: F.struct(F.get("counts", counter(s)).alias("n"), s.alias("shingle"))))
-    size = F.size("set")
+    size = F.col("size")
     # So many of the last shingles can be left out of a beginning that a larger or a smaller near copy has to meet.
     spare = lambda least: F.greatest(F.ceil(size * least - 1e-9) - 1, F.lit(0)).cast("int")
     rest, later = spare(SIMILARITY), spare(2 * SIMILARITY / (1 + SIMILARITY))
-    entry = F.posexplode(F.slice(ordered, F.lit(1), size - rest)).alias("at", "entry")
-    rows = sets.crossJoin(F.broadcast(known)).select("line_id", "root", size.alias("size"), rest.alias("rest"), later.alias("later"), entry)
-    rows = store(rows.select("line_id", "root", "size", "rest", "later", (F.col("at") < F.col("size") - F.col("later")).alias("short"), "entry.shingle"))
-    stored.drop()
+    begun = _common(lines).withColumn("beginning", F.slice("common", F.lit(1), F.greatest(size - rest - F.col("own"), F.lit(0))))
+    rows = begun.select("*", F.posexplode("beginning").alias("at", "entry")).select(
+        "line_id", "root", "size", "own", *[F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH)], "entry.shingle",
+        # The shingles from this one on.
+        (size - F.col("own") - F.col("at")).alias("left"),
+        (F.col("own") + F.col("at") < size - later).alias("short"),
+        F.coalesce(F.get("beginning", F.col("at") - 1)["shingle"], "line_id").alias("before"),
+    )
+    rows = store(rows)
     # Lines of the most frequent root are paired with the others only, so a large group costs no more than its lines.
     roots = rows.rows.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
     main = roots.agg(F.max(F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("roots")).where(F.col("roots") > 1)
@@ -110,21 +135,32 @@ def _candidates(lines: DataFrame) -> DataFrame:
     a, b = shared.rows.where("short").alias("a"), shared.rows.alias("b")
     smaller = F.struct("a.size", "a.line_id") < F.struct("b.size", "b.line_id")
     sizes = F.col("a.size") + F.col("b.size")
-    met = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root")) & smaller & _alike(F.col("a.size"), sizes)
-    both = [F.col("a.line_id").alias("line_id"), F.col("b.line_id").alias("hub"), F.greatest("a.later", "b.rest").alias("later"), sizes.alias("sizes")]
-    pairs = a.where("apart").join(b, met).select(*both).union(a.where("not apart").join(b.where("apart"), met).select(*both))
-    most = pairs.groupBy("line_id", "hub").agg((F.count(F.lit(1)) + F.max("later")).alias("most"), F.max("sizes").alias("sizes"))
-    return most.where(_alike(F.col("most"), F.col("sizes"))).select("line_id", "hub")
+    unlike = F.col("a.own") + F.col("b.own")
+    for k in range(SKETCH):
+        unlike += F.bit_count(F.col(f"a.s{k}").bitwiseXOR(F.col(f"b.s{k}")))
+    met = (
+        (F.col("a.shingle") == F.col("b.shingle"))
+        & (F.col("a.root") != F.col("b.root"))
+        & (F.col("a.before") != F.col("b.before"))
+        & smaller
+        & _alike(F.least("a.size", "a.left", "b.left"), sizes)
+        & _alike((sizes - unlike) / 2, sizes)
+    )
+    both = [F.col("a.line_id").alias("line_id"), F.col("b.line_id").alias("hub"), (unlike / sizes).alias("unlike")]
+    pairs = store(a.where("apart").join(b, met).select(*both).union(a.where("not apart").join(b.where("apart"), met).select(*both)).distinct())
+    shared.drop()
+    return pairs.rows
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
     """Links ``(line_id, hub)`` that join all near copies among the lines that meet in a band.
 
     In every band each line is first compared with the smallest of those it
-    meets there, which joins most near copies at a cost that grows with the
-    number of lines. Where a band still holds lines of different groups, near
-    copies among these are then searched for without exception. Each
-    comparison is the exact Jaccard similarity.
+    meets there, then with a few others if their groups still differ. This
+    joins most near copies at a cost that grows with the number of lines.
+    Where a band still holds lines of different groups, near copies among
+    these are then searched for without exception. Each comparison is the
+    exact Jaccard similarity.
     """
     bands = store(_bands(lines))
     hubs = bands.rows.groupBy("band").agg(F.min("line_id").alias("hub"), F.max("line_id").alias("other"))
@@ -137,11 +173,31 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     texts = lines.select("line_id", "line").join(F.broadcast(wanted) if small else wanted, "line_id", "left_semi")
     texts = store(texts.groupBy("line_id").agg(F.first("line").alias("line"))).rows
     groups = connected_components(_verified(pairs, texts), "line_id", "hub").rows
-    rooted = met.join(groups, F.col("line_id") == F.col("node"), "left").select("band", "line_id", F.coalesce("root", "line_id").alias("root"))
-    rooted = store(rooted).rows
+    for turn in range(TURNS):
+        rooted = met.select("band", "line_id").join(groups, F.col("line_id") == F.col("node"), "left").select("band", "line_id", F.coalesce("root", "line_id").alias("root"))
+        mixed = rooted.groupBy("band").agg(
+            F.min("root").alias("low"), F.max("root").alias("high"), F.min(F.struct(F.xxhash64("line_id", F.lit(turn)), "line_id", "root")).alias("hub")
+        )
+        met = store(rooted.join(mixed.where(F.col("low") != F.col("high")), "band").select("band", "line_id", "root", "hub")).rows
+        if met.isEmpty():
+            return groups.select(F.col("node").alias("line_id"), F.col("root").alias("hub"))
+        pairs = met.where(F.col("root") != F.col("hub.root")).select("line_id", F.col("hub.line_id").alias("hub")).distinct()
+        links = groups.select(F.col("node").alias("line_id"), F.col("root").alias("hub")).union(_verified(pairs, texts))
+        groups = connected_components(links, "line_id", "hub").rows
+    rooted = met.select("band", "line_id").join(groups, F.col("line_id") == F.col("node"), "left")
+    rooted = store(rooted.select("band", "line_id", F.coalesce("root", "line_id").alias("root"))).rows
     mixed = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(F.col("low") != F.col("high"))
     unsettled = rooted.join(mixed, "band", "left_semi").select("line_id", "root").distinct()
-    further = _verified(_candidates(unsettled.join(texts, "line_id")), texts)
+    pairs = _candidates(unsettled.join(texts, "line_id"))
+    # The likeliest link of every line joins most groups, and pairs within a group need no comparison.
+    likeliest = pairs.groupBy("line_id").agg(F.min(F.struct("unlike", "hub"))["hub"].alias("hub"))
+    likeliest = likeliest.union(pairs.groupBy("hub").agg(F.min(F.struct("unlike", "line_id"))["line_id"].alias("line_id")).select("line_id", "hub"))
+    links = groups.select(F.col("node").alias("line_id"), F.col("root").alias("hub")).union(_verified(likeliest.distinct(), texts))
+    groups = connected_components(links, "line_id", "hub").rows
+    for end in ("line_id", "hub"):
+        roots = groups.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root"))
+        pairs = pairs.join(roots, end, "left").withColumn(f"{end}_root", F.coalesce(f"{end}_root", end))
+    further = _verified(pairs.where(F.col("line_id_root") != F.col("hub_root")).select("line_id", "hub"), texts)
     return groups.select(F.col("node").alias("line_id"), F.col("root").alias("hub")).union(further)
 
 

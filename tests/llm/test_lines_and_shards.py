@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from lodestar.llm.lines import dedup_lines
+from lodestar.llm.lines import _candidates, dedup_lines
 from lodestar.llm.sharding import assign_shards, write_shards
 
 
@@ -67,6 +67,22 @@ def test_near_copies_among_lines_of_one_template(spark):
     assert {r.doc_id: r.text for r in rows} == expected(docs)
 
 
+def test_lines_of_one_template_are_seldom_candidates_unless_near(spark):
+    rng = random.Random(16)
+    template, lines = "".join(rng.choices("aeioutrnsl", k=300)), []
+    for i in range(60):
+        line = list(template)
+        # Most pairs of these lines are just too different for near copies.
+        for at in rng.sample(range(10, 290, 20), 3):
+            line[at : at + 2] = f"{i:02d}"
+        lines.append("".join(line))
+    sets = [shingles(line) for line in lines]
+    near = {(a, b) for b in range(60) for a in range(b) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    rows = [(i, line, i) for i, line in enumerate(lines)]
+    pairs = {(r.line_id, r.hub) for r in _candidates(spark.createDataFrame(rows, "line_id long, line string, root long")).collect()}
+    assert near and near <= pairs and len(pairs) < 60
+
+
 def test_shards(spark, tmp_path):
     rng = random.Random(13)
     docs = [(i % 50, "x" * rng.randrange(400)) for i in range(900)] + [(5, "same")] * 300 + [(None, None), (7, "y" * 5000)]
