@@ -126,7 +126,8 @@ def nearest_places(points: DataFrame, places: DataFrame, radius_km: float = EART
         if crowded.isEmpty():
             break
         nearer = F.min(_farthest()).over(Window.partitionBy("lat", "lon"))
-        inner = crowded.join(parts, CELL).withColumn("nearer", nearer)
+        # A part out of reach has no place that could lower the bound, so it need not meet the others.
+        inner = crowded.join(parts, CELL).where(_within_reach(F.col("reach"))).withColumn("nearer", nearer)
         inner = inner.withColumn("reach", F.least("reach", "nearer")).where(_within_reach(F.col("reach")))
         open_cells = inner.select("lat", "lon", *AXES, "reach", "part.*", "leaf")
     members = placed.join(cells.where("leaf").select(*CELL), CELL, "left_semi")

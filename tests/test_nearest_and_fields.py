@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lodestar.operators import nearest
 from lodestar.operators.fields import find_fields, place_fields
 from lodestar.operators.nearest import nearest_places
+from lodestar.storage import store
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -81,3 +84,18 @@ def test_two_dense_fields_just_apart_stay_apart(spark):
 def test_fields_refuse_a_step_below_the_grid(spark):
     with pytest.raises(ValueError, match="at least"):
         place_fields(spark.createDataFrame([(0.0, 0.0)], "lat double, lon double"), 0.001)
+
+
+def test_parts_out_of_reach_are_dropped_before_they_are_shuffled(spark, monkeypatch):
+    """Only parts within reach of a point meet in the window that lowers its bound."""
+    plans = []
+
+    def planned(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(nearest, "store", planned)
+    places = spark.range(400).selectExpr("id / 100 AS lat", "id % 20 / 10 AS lon", "cast(id AS string) AS id")
+    assert nearest.nearest_places(spark.sql("SELECT 1.0D AS lat, 1.0D AS lon"), places).count() == 1
+    below = [plan.split("Window [", 1)[1] for plan in plans if "Window [" in plan]
+    assert below and all(re.search(r"SQRT\(.*<= reach", plan) for plan in below)
