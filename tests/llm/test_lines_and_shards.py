@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from lodestar.llm import lines as line_removal
 from lodestar.llm.lines import _candidates, dedup_lines
 from lodestar.llm.sharding import assign_shards, write_shards
 
@@ -67,6 +68,34 @@ def test_near_copies_among_lines_of_one_template(spark):
     assert {r.doc_id: r.text for r in rows} == expected(docs)
 
 
+def template_lines(rng, count):
+    """Lines of one template; few pairs are near copies."""
+    template, lines = "".join(rng.choices("aeioutrnsl", k=300)), []
+    for i in range(count):
+        line = list(template)
+        for at in rng.sample(range(10, 290, 20), 3):
+            line[at : at + 2] = f"{i:02d}"
+        lines.append("".join(line))
+    return lines
+
+
+def test_few_lines_that_meet_are_compared_without_dealing_out_their_shingles(spark, monkeypatch):
+    def dealt_out(lines):
+        raise AssertionError("all shingles were dealt out")
+
+    monkeypatch.setattr(line_removal, "_candidates", dealt_out)
+    docs = list(enumerate(template_lines(random.Random(17), 40)))
+    rows = dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == expected(docs)
+
+
+def test_crowded_bands_lose_no_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(line_removal, "CROWD", 3)
+    docs = list(enumerate(template_lines(random.Random(18), 60)))
+    rows = dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == expected(docs)
+
+
 def test_lines_of_one_template_are_seldom_candidates_unless_near(spark):
     rng = random.Random(16)
     template, lines = "".join(rng.choices("aeioutrnsl", k=300)), []
