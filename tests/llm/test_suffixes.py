@@ -6,7 +6,7 @@ import numpy as np
 
 from pyspark.sql import functions as F
 
-from lodestar.llm.suffixes import SuffixIndex, remove_repeats
+from lodestar.llm.suffixes import SuffixIndex, remove_repeats, repeats
 
 
 def expected(docs):
@@ -60,3 +60,11 @@ def test_an_empty_text_before_others(spark):
     line = "".join(random.Random(5).choices("aeioutrnsl", k=200))
     rows = spark.createDataFrame([(1, ""), (2, line), (3, line)], "doc_id long, text string").coalesce(1)
     assert {r.doc_id: bytes(r.kept) for r in remove_repeats(rows).collect()} == {1: b"", 2: line.encode(), 3: b""}
+
+
+def test_a_common_phrase_alone_sends_nothing_to_the_suffix_index(spark):
+    """Texts that share phrases of 24 bytes, but no longer ones, hold no candidates for 50 equal bytes."""
+    rng = random.Random(8)
+    text = lambda: "".join("".join(rng.choices("abcdefghij", k=12)) + "a phrase of common words" for _ in range(20))
+    docs = spark.createDataFrame([(i, text()) for i in range(100)], "doc_id long, text string")
+    assert repeats(docs).collect() == []
